@@ -99,13 +99,14 @@ def history_count(history: DataFrame) -> DataFrame:
     return distinct_records(history).agg(F.count("*").alias("n_batches"))
 
 
-ORDER = [F.col("timestamp"), F.col("batch")]
+def _order():
+    return [F.col("timestamp"), F.col("batch")]
 
 
 def history_by_run(history: DataFrame) -> DataFrame:
     """Per run: batches, first and last id, gaps, restarts, time span and mean errors."""
     recs = distinct_records(history)
-    paired = with_previous(recs, ["run_id"], ORDER, ["batch"], "timestamp")
+    paired = with_previous(recs, ["run_id"], _order(), ["batch"], "timestamp")
     step = F.col("batch") - F.col("prev_batch")
     order = F.struct("timestamp", "batch")
     return (paired.groupBy("run_id")
@@ -122,7 +123,7 @@ def history_by_run(history: DataFrame) -> DataFrame:
 def batch_intervals(history: DataFrame) -> DataFrame:
     """Per run: seconds between neighbouring records whose batch ids are b and b+1."""
     recs = distinct_records(history)
-    paired = with_previous(recs, ["run_id"], ORDER, ["batch", "timestamp"], "timestamp")
+    paired = with_previous(recs, ["run_id"], _order(), ["batch", "timestamp"], "timestamp")
     secs = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / 1e6
     pairs = paired.where(F.col("batch") == F.col("prev_batch") + 1).select("run_id", secs.alias("s"))
     return (pairs.groupBy("run_id")
@@ -182,10 +183,10 @@ def segment_legacy(history: DataFrame) -> DataFrame:
     """Legacy records split into runs wherever the batch id does not rise."""
     legacy = distinct_records(history).where(F.col("run_id").isNull()).select("timestamp", "batch")
     legacy = legacy.withColumn("_g", F.lit(0))
-    paired = with_previous(legacy, ["_g"], ORDER, ["batch"], "timestamp")
+    paired = with_previous(legacy, ["_g"], _order(), ["batch"], "timestamp")
     flagged = paired.withColumn("_restart", F.coalesce(F.col("batch") <= F.col("prev_batch"),
                                                         F.lit(False)))
-    counted = with_running_count(flagged, ["_g"], ORDER, "_restart", "timestamp", "_n")
+    counted = with_running_count(flagged, ["_g"], _order(), "_restart", "timestamp", "_n")
     return counted.select("timestamp", "batch", (F.col("_n") + 1).cast("int").alias("segment"))
 
 
@@ -212,14 +213,18 @@ def retention_plan(history: DataFrame, keep: int = 3) -> DataFrame:
             .where(F.col("_rank") > keep).select("run_id", "batch", "model_path"))
 
 
-TIMELINE_ORDER = [F.col("timestamp"), F.asc_nulls_first("run_id"), F.col("batch")]
-TIMELINE_DESC = [F.desc("timestamp"), F.desc_nulls_last("run_id"), F.desc("batch")]
+def _timeline_order():
+    return [F.col("timestamp"), F.asc_nulls_first("run_id"), F.col("batch")]
+
+
+def _timeline_desc():
+    return [F.desc("timestamp"), F.desc_nulls_last("run_id"), F.desc("batch")]
 
 
 def timeline(history: DataFrame) -> DataFrame:
     """Every distinct record with its 1-based place in arrival order."""
     recs = distinct_records(history)
-    seq = with_sequence(recs, TIMELINE_ORDER, "timestamp")
+    seq = with_sequence(recs, _timeline_order(), "timestamp")
     return seq.select("seq", "run_id", "batch", "timestamp", "rmse", "mae")
 
 
@@ -229,14 +234,14 @@ def tail(history: DataFrame, n: int = 10) -> DataFrame:
     A distributed top-k picks them; only ``n`` rows are then ordered.
     """
     from pyspark.sql import Window
-    last = distinct_records(history).orderBy(*TIMELINE_DESC).limit(n)
-    w = Window.orderBy(*TIMELINE_ORDER)
+    last = distinct_records(history).orderBy(*_timeline_desc()).limit(n)
+    w = Window.orderBy(*_timeline_order())
     return last.withColumn("seq", F.row_number().over(w).cast("int"))
 
 
 def latest_record(history: DataFrame) -> DataFrame:
     """The last distinct record with all history columns; no rows for no history."""
-    return distinct_records(history).orderBy(*TIMELINE_DESC).limit(1).select(*HISTORY_COLUMNS)
+    return distinct_records(history).orderBy(*_timeline_desc()).limit(1).select(*HISTORY_COLUMNS)
 
 
 def rank_importances(history: DataFrame) -> DataFrame:

@@ -104,3 +104,42 @@ def daily_bars_from_hourly(spark: SparkSession, root: str) -> DataFrame:
 def download_bar_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Instrument hours whose values differ between downloads."""
     return download_revisions(downloads(spark, root))
+
+
+# DuckDB statements of what the download jobs return, over a view named
+# price_downloads; timestamps are UTC wall-clock times.
+_UTC_DOWNLOADS = """SELECT download_id, timezone('UTC', fetched_at) AS fetched_at, symbol,
+       timezone('UTC', "Datetime") AS "Datetime", "Open", "High", "Low", "Close", "Volume"
+FROM price_downloads"""
+
+TRAILING_TWO_YEARS_SQL = f"""
+WITH d AS ({_UTC_DOWNLOADS}), a AS (SELECT max(fetched_at) AS m FROM d)
+SELECT d.* FROM d, a
+WHERE symbol = 'ZNTH-USD' AND "Datetime" > m - INTERVAL 2 YEAR AND "Datetime" <= m"""
+
+WIRE_BARS_SQL = f"""
+SELECT download_id, symbol, strftime("Datetime", '%Y-%m-%d %H:%M:%S') AS date,
+       "Open" AS open, "High" AS high, "Low" AS low, "Close" AS close,
+       CAST("Volume" AS DOUBLE) AS volume
+FROM ({_UTC_DOWNLOADS})"""
+
+LATEST_DOWNLOAD_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY symbol, "Datetime"
+                                        ORDER BY fetched_at DESC, download_id DESC) AS rn
+           FROM ({_UTC_DOWNLOADS}))
+SELECT symbol, "Datetime", "Open", "High", "Low", "Close", "Volume", fetched_at, download_id
+FROM r WHERE rn = 1"""
+
+DAILY_BARS_SQL = f"""
+WITH h AS ({LATEST_DOWNLOAD_SQL}),
+u AS (SELECT * FROM h WHERE NOT ((NOT isfinite("Open") AND NOT isinf("Open")) OR (NOT isfinite("High") AND NOT isinf("High")) OR (NOT isfinite("Low") AND NOT isinf("Low")) OR (NOT isfinite("Close") AND NOT isinf("Close"))))
+SELECT symbol, CAST("Datetime" AS DATE) AS day, first("Open" ORDER BY "Datetime") AS open,
+       max("High") AS high, min("Low") AS low, last("Close" ORDER BY "Datetime") AS close,
+       CAST(sum("Volume") AS BIGINT) AS volume, count(*)::BIGINT AS n_hours
+FROM u GROUP BY ALL"""
+
+REVISED_HOURS_SQL = f"""
+SELECT symbol, "Datetime", count(*)::BIGINT AS n_downloads,
+       count(DISTINCT {{'o': "Open", 'h': "High", 'l': "Low", 'c': "Close", 'v': "Volume"}})::BIGINT AS n_versions,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM ({_UTC_DOWNLOADS}) GROUP BY ALL HAVING n_versions > 1"""

@@ -33,3 +33,39 @@ def model_for_request_time(spark: SparkSession, root: str) -> DataFrame:
     versions = committed_versions(scan_history(spark, table_path(root, "model_history")))
     return asof_versions(reqs, versions).select("request_id", "received_at", "model_path",
                                                 "model_timestamp")
+
+
+# DuckDB statements of what the request jobs return, over views named
+# score_requests and model_history; timestamps are UTC wall-clock times.
+VALID_REQUESTS_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM score_requests),
+t AS (SELECT request_id, timezone('UTC', received_at) AS received_at,
+             regexp_replace(open, '^\s+|\s+$', '', 'g') AS o,
+             regexp_replace(high, '^\s+|\s+$', '', 'g') AS h,
+             regexp_replace(low, '^\s+|\s+$', '', 'g') AS l,
+             regexp_replace(volume, '^\s+|\s+$', '', 'g') AS v FROM r),
+n AS (SELECT request_id, received_at,
+        CASE WHEN regexp_full_match(o, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(o AS DOUBLE)) THEN TRY_CAST(o AS DOUBLE) END AS open,
+        CASE WHEN regexp_full_match(h, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(h AS DOUBLE)) THEN TRY_CAST(h AS DOUBLE) END AS high,
+        CASE WHEN regexp_full_match(l, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(l AS DOUBLE)) THEN TRY_CAST(l AS DOUBLE) END AS low,
+        CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              AND isfinite(TRY_CAST(v AS DOUBLE)) THEN TRY_CAST(v AS DOUBLE) END AS volume
+      FROM t)
+SELECT request_id, received_at, open, high, low, volume,
+       NULLIF(concat_ws(',', CASE WHEN open IS NULL THEN 'open' END,
+                        CASE WHEN high IS NULL THEN 'high' END,
+                        CASE WHEN low IS NULL THEN 'low' END,
+                        CASE WHEN volume IS NULL THEN 'volume' END), '') AS error
+FROM n"""
+
+MODEL_AT_ARRIVAL_SQL = """
+WITH c AS (SELECT DISTINCT * FROM model_history WHERE model_path IS NOT NULL),
+v AS (SELECT timezone('UTC', "timestamp") AS model_timestamp, model_path,
+             row_number() OVER (PARTITION BY "timestamp" ORDER BY run_id DESC, batch DESC) AS rn
+      FROM c),
+r AS (SELECT DISTINCT request_id, timezone('UTC', received_at) AS received_at FROM score_requests)
+SELECT r.request_id, r.received_at, v.model_path, v.model_timestamp
+FROM r ASOF LEFT JOIN (SELECT * FROM v WHERE rn = 1) v ON r.received_at >= v.model_timestamp"""

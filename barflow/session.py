@@ -22,10 +22,14 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for tables, checkpoints and models."""
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The cluster's shared folder for tables, checkpoints and models.
+
+    That is ``spark.checkpoint.dir``, or else the checkpoint folder set on
+    the SparkContext.
+    """
+    value = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by "
