@@ -79,6 +79,15 @@ def batch_split_counts(kept: DataFrame, seed: int = 42, share: int = 80) -> Data
             .select(F.col("batch").cast("bigint"), "n_rows", "n_train", "n_test"))
 
 
+def readiness_of(n_rows: int, n_train: int, n_test: int) -> str:
+    """The readiness rule on counts already at hand."""
+    if n_rows == 0:
+        return EMPTY
+    if n_train < 2 or n_test < 1:
+        return TOO_SMALL
+    return READY
+
+
 def readiness_status(n_rows, n_train, n_test):
     """``empty``, ``too_small`` (fewer than 2 training or no test rows) or ``ready``."""
     return (F.when(n_rows == 0, EMPTY)

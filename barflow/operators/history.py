@@ -205,12 +205,17 @@ def latest_per_run(history: DataFrame) -> DataFrame:
 
 
 def retention_plan(history: DataFrame, keep: int = 3) -> DataFrame:
-    """Committed versions beyond each run's ``keep`` newest (by timestamp, then batch)."""
-    from pyspark.sql import Window
-    versions = committed_versions(history).where(F.col("run_id").isNotNull())
-    w = Window.partitionBy("run_id").orderBy(F.desc("timestamp"), F.desc("batch"))
-    return (versions.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") > keep).select("run_id", "batch", "model_path"))
+    """Committed versions beyond each run's ``keep`` newest (by timestamp, then batch).
+
+    The rank counts versions newest first with the bucketed running count,
+    so a long run is never ranked inside a single task.
+    """
+    versions = (committed_versions(history).where(F.col("run_id").isNotNull())
+                .withColumn("_back", F.timestamp_micros(-F.unix_micros("timestamp")))
+                .withColumn("_one", F.lit(True)))
+    ranked = with_running_count(versions, ["run_id"], [F.col("_back"), F.desc("batch")],
+                                "_one", "_back", "_rank")
+    return ranked.where(F.col("_rank") > keep).select("run_id", "batch", "model_path")
 
 
 def _timeline_order():

@@ -93,3 +93,25 @@ def test_approx_quantiles_rank_bound(spark):
         for q, v in ((0.1, out[metric].p10), (0.5, out[metric].p50), (0.9, out[metric].p90)):
             ranks = [i for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(i - q * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_report_folder_reader(spark, tmp_path):
+    from barflow.sources.reports import parse_reports, read_report_folder
+    # Invented report files in a nested folder tree.
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "a" / "b" / "model_metrics.txt").write_text("RMSE: 1.5\r\nBatch: 3\r\n")
+    (tmp_path / "a" / "model_metrics.txt").write_text("Model: X\nTrees: 3\n")
+    (tmp_path / "a" / "notes.md").write_text("RMSE: 9\n")
+    out = {os.path.basename(os.path.dirname(r.report_path)): r
+           for r in parse_reports(read_report_folder(spark, str(tmp_path))).collect()}
+    assert set(out) == {"a", "b"}
+    assert (out["b"].rmse, out["b"].batch, out["b"].model) == (1.5, 3, "GBTRegressor")
+    assert (out["a"].model, out["a"].trees, out["a"].rmse) == ("X", 3, 0.0)
+
+
+def test_kafka_options():
+    from barflow.sources.messages import kafka_source_options
+    opts = kafka_source_options("broker:9092", ["a", "b"], max_per_trigger=1000, min_partitions=16)
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b",
+                    "startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000",
+                    "minPartitions": "16"}

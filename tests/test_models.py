@@ -118,3 +118,12 @@ def test_per_topic_fits_are_independent(spark):
     out = {r.topic: r for r in training.per_topic_holdout_metrics(spark, root).collect()}
     one = training.holdout_error_metrics(spark, root, topic=TOPIC).first()
     assert abs(out[TOPIC].rmse - one.rmse) < 1e-9 and out[TOPIC].n_test == one.n_test
+
+
+def test_error_metrics_match_the_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    rows = [(float(i), float(i) + ((i * 7) % 5 - 2) * 0.3) for i in range(50)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    m = error_metrics(df).first()
+    for name, v in (("rmse", m.rmse), ("mae", m.mae), ("r2", m.r2)):
+        assert abs(RegressionEvaluator(metricName=name).evaluate(df) - v) < 1e-9
