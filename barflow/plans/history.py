@@ -71,7 +71,7 @@ def model_retention_plan(spark: SparkSession, root: str, keep: int = 3,
     act on; this job deletes nothing itself.
     """
     out = out or job_dir(spark, "model_retention_plan") + "/plan"
-    h.retention_plan(history(spark, root), keep).write.mode("overwrite").parquet(out)
+    h.retention_plan(history(spark, root), keep).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -49,7 +49,7 @@ def drop_incomplete_bars(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every dropped record with its reason to a dead-letter table and read it back."""
     out = out or job_dir(spark, "quarantine_bad_messages") + "/quarantine"
-    quarantine_messages(records(spark, root)).write.mode("overwrite").parquet(out)
+    quarantine_messages(records(spark, root)).write.parquet(out)
     return spark.read.parquet(out)
 
 

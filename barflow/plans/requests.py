@@ -23,7 +23,7 @@ def validate_score_requests(spark: SparkSession, root: str,
     """
     checked = validate_requests(requests(spark, root)).persist()
     quarantine = quarantine or job_dir(spark, "validate_score_requests") + "/quarantine"
-    checked.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(quarantine)
+    checked.where(F.col("error").isNotNull()).write.parquet(quarantine)
     return checked
 
 

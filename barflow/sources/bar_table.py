@@ -1,10 +1,11 @@
 """A stored hourly bar table keyed by (symbol, Datetime), maintained by upsert.
 
-The table is Parquet partitioned by symbol and month.  An upsert rewrites
-only the partitions the new downloads touch: it reads those partitions,
-keeps the latest download per key among old and new rows, materialises the
-result in the shared checkpoint folder to cut it from the files it
-replaces, and overwrites just those partitions.
+The table stores download rows append-only, partitioned by symbol and
+month, and its current state is the latest download per key: the upsert
+rule itself is the read.  An upsert appends only the incoming rows the
+table does not hold yet (by symbol, Datetime and download id), so a rerun
+writes nothing and nothing stored is ever removed or rewritten; reading
+the table merges the touched keys with a partial aggregation.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from barflow.operators.bars import latest_download
 from barflow.operators.history import path_exists
-from barflow.session import ensure_checkpoint_dir
 
 BAR_COLUMNS = ["symbol", "Datetime", "Open", "High", "Low", "Close", "Volume",
                "fetched_at", "download_id"]
+KEY = ["symbol", "Datetime", "download_id"]
 
 
 def _month(col: str = "Datetime"):
@@ -25,26 +26,25 @@ def _month(col: str = "Datetime"):
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*BAR_COLUMNS)
+    """The table's current bars: per (symbol, Datetime) the latest download."""
+    return latest_download(spark.read.parquet(path).select(*BAR_COLUMNS)).select(*BAR_COLUMNS)
 
 
 def upsert_bars(spark: SparkSession, path: str, downloads: DataFrame) -> int:
     """Merge downloads into the table; the latest fetched_at (then download_id) wins.
 
-    Returns the number of rows in the rewritten partitions.  Merging the same
-    downloads again, or in another order or grouping, gives the same table.
+    Returns the number of rows appended.  Merging the same downloads again,
+    or in another order or grouping, gives the same table.
     """
-    ensure_checkpoint_dir(spark)
-    incoming = latest_download(downloads.select(*[c for c in BAR_COLUMNS if c != "month"]))
-    incoming = incoming.withColumn("month", _month())
+    incoming = downloads.select(*BAR_COLUMNS).dropDuplicates(KEY)
     if path_exists(spark, path):
-        touched = incoming.select("symbol", "month").distinct()
-        current = spark.read.parquet(path).join(touched, ["symbol", "month"], "left_semi")
-        merged = latest_download(current.select(*BAR_COLUMNS).unionByName(
-            incoming.select(*BAR_COLUMNS))).withColumn("month", _month())
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("symbol", "month").parquet(path))
-    return merged.count()
+        stored = spark.read.parquet(path).select(*KEY)
+        incoming = incoming.join(stored, KEY, "left_anti")
+    fresh = incoming.withColumn("month", _month()).persist()
+    try:
+        n = fresh.count()
+        if n:
+            fresh.write.mode("append").partitionBy("symbol", "month").parquet(path)
+        return n
+    finally:
+        fresh.unpersist()

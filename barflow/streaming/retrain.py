@@ -20,10 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.split import is_train
 from barflow.operators.history import append_history, path_exists, scan_history
-from barflow.operators.models import save_model
+from barflow.operators.models import load_model, save_model, version_path
 from barflow.operators.messages import kept_messages
 from barflow.operators.regression import GBTParams
-from barflow.operators.training import fit_and_evaluate
+from barflow.operators.training import evaluate_saved, fit_and_evaluate
 from barflow.schemas import HISTORY_SCHEMA
 
 
@@ -50,10 +50,17 @@ def train_batch(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: s
     rows = batch_df.withColumn("is_train", is_train(F.col("date"), seed, share)) \
                    .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        res = fit_and_evaluate(spark, rows, params, keep_model=True, persist=False)
-        if res.model is None:
-            return None
-        path = save_model(res.model, paths["models"], run_id, batch_id)
+        path = version_path(paths["models"], run_id, batch_id)
+        saved = load_model(spark, path) if path_exists(spark, path) else None
+        if saved is not None:
+            # A retry after the model was saved but before its record was
+            # written: evaluate and record the saved version as it is.
+            res = evaluate_saved(spark, rows, saved.model)
+        else:
+            res = fit_and_evaluate(spark, rows, params, keep_model=True, persist=False)
+            if res.model is None:
+                return None
+            path = save_model(res.model, paths["models"], run_id, batch_id)
         rec = (run_id, int(batch_id), res.rmse, res.mae, params.trees, params.max_depth,
                res.importances, dt.datetime.now(dt.timezone.utc), "GBTRegressor",
                res.n_train, res.n_test, path)
