@@ -116,8 +116,7 @@ def history_by_run(history: DataFrame) -> DataFrame:
                  F.count_if(step > 1).alias("n_gaps"),
                  F.count_if(step <= 0).alias("n_restarts"),
                  F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
-                 F.avg("rmse").alias("mean_rmse"), F.avg("mae").alias("mae_mean"))
-            .withColumnRenamed("mae_mean", "mean_mae"))
+                 F.avg("rmse").alias("mean_rmse"), F.avg("mae").alias("mean_mae")))
 
 
 def batch_intervals(history: DataFrame) -> DataFrame:
