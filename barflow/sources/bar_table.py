@@ -40,7 +40,9 @@ def upsert_bars(spark: SparkSession, path: str, downloads: DataFrame) -> int:
     if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*KEY)
         incoming = incoming.join(stored, KEY, "left_anti")
-    fresh = incoming.withColumn("month", _month()).persist()
+    # One writer per (symbol, month) partition keeps the files few; a month
+    # bounds what one writer takes even for the hottest instrument.
+    fresh = incoming.withColumn("month", _month()).repartition("symbol", "month").persist()
     try:
         n = fresh.count()
         if n:
