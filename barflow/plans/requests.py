@@ -21,7 +21,7 @@ def validate_score_requests(spark: SparkSession, root: str,
 
     Invalid requests are also written to a quarantine table.
     """
-    checked = validate_requests(requests(spark, root)).persist()
+    checked = validate_requests(requests(spark, root))
     quarantine = quarantine or job_dir(spark, "validate_score_requests") + "/quarantine"
     checked.where(F.col("error").isNotNull()).write.parquet(quarantine)
     return checked
