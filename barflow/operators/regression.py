@@ -106,6 +106,12 @@ def tree_model(model):
     return model
 
 
+def tree_shape(model) -> tuple[int, int]:
+    """Number of trees and maximum depth, as the fitted model reports them."""
+    m = tree_model(model)
+    return int(m.getNumTrees), int(m.getMaxDepth())
+
+
 def importances_list(model) -> list[float]:
     """Feature importances of a tree model in feature order."""
     return [float(x) for x in tree_model(model).featureImportances.toArray()]

@@ -22,7 +22,7 @@ from barflow.functions.split import is_train
 from barflow.operators.history import append_history, path_exists, scan_history
 from barflow.operators.models import load_model, save_model, version_path
 from barflow.operators.messages import kept_messages
-from barflow.operators.regression import GBTParams
+from barflow.operators.regression import GBTParams, tree_shape
 from barflow.operators.training import evaluate_saved, fit_and_evaluate
 from barflow.schemas import HISTORY_SCHEMA
 
@@ -61,7 +61,8 @@ def train_batch(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: s
             if res.model is None:
                 return None
             path = save_model(res.model, paths["models"], run_id, batch_id)
-        rec = (run_id, int(batch_id), res.rmse, res.mae, params.trees, params.max_depth,
+        trees, depth = tree_shape(res.model)
+        rec = (run_id, int(batch_id), res.rmse, res.mae, trees, depth,
                res.importances, dt.datetime.now(dt.timezone.utc), "GBTRegressor",
                res.n_train, res.n_test, path)
         append_history(spark, spark.createDataFrame([rec], HISTORY_SCHEMA), paths["history"])
