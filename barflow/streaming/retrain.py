@@ -5,8 +5,8 @@ date; a batch that is empty or too small writes nothing.  Otherwise the
 model is saved as version (run_id, batch id) and only then its history
 record is appended, which is the commit: readers find models only through
 the history.  A retried batch whose record exists is skipped, and a retry
-after a crash between the two writes saves the model again, replacing only
-its own version.
+after a crash between the two writes finds its saved version, evaluates it
+and records it, so no version is written twice.
 """
 
 from __future__ import annotations
