@@ -115,3 +115,18 @@ def test_kafka_options():
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "a,b",
                     "startingOffsets": "earliest", "maxOffsetsPerTrigger": "1000",
                     "minPartitions": "16"}
+
+
+def test_scan_history_reads_a_json_array_file(spark, tmp_path):
+    import json
+    # Invented records in the layout of a JSON array history file.
+    recs = [{"batch": 0, "rmse": 10.5, "mae": 8.25, "trees": 20,
+             "feature_importances": [0.1, 0.5, 0.4, 0.0], "timestamp": "2024-01-30T23:00:00.250000"},
+            {"batch": 2, "rmse": 9.0, "mae": 9.0, "trees": 20,
+             "feature_importances": [0.0, 1.0, 0.0, 0.0], "timestamp": "2024-01-30T23:00:12.500000"}]
+    path = tmp_path / "metrics_history.json"
+    path.write_text(json.dumps(recs, indent=2))
+    rows = scan_history(spark, str(path), fmt="json").orderBy("batch").collect()
+    assert [r.batch for r in rows] == [0, 2]
+    assert rows[0].timestamp == dt.datetime(2024, 1, 30, 23, 0, 0, 250000)
+    assert rows[1].feature_importances == [0.0, 1.0, 0.0, 0.0] and rows[1].run_id is None
