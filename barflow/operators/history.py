@@ -94,6 +94,11 @@ def append_history(spark: SparkSession, records: DataFrame, path: str) -> int:
         fresh.unpersist()
 
 
+def append_record(records: DataFrame, path: str) -> None:
+    """Append records already known to be new, in the table's layout."""
+    records.select(*HISTORY_COLUMNS).write.mode("append").partitionBy("run_id").parquet(path)
+
+
 def history_count(history: DataFrame) -> DataFrame:
     """Trained batches recorded: distinct records, not distinct or highest ids."""
     return distinct_records(history).agg(F.count("*").alias("n_batches"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barflow.functions.split import is_train
-from barflow.operators.history import append_history, path_exists, scan_history
+from barflow.operators.history import append_record, path_exists, scan_history
 from barflow.operators.models import load_model, save_model, version_path
 from barflow.operators.messages import kept_messages
 from barflow.operators.regression import GBTParams, tree_shape
@@ -65,7 +65,9 @@ def train_batch(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: s
         rec = (run_id, int(batch_id), res.rmse, res.mae, trees, depth,
                res.importances, dt.datetime.now(dt.timezone.utc), "GBTRegressor",
                res.n_train, res.n_test, path)
-        append_history(spark, spark.createDataFrame([rec], HISTORY_SCHEMA), paths["history"])
+        # The batch was checked for an existing record when it started and one
+        # stream owns a run, so the record is appended without a second check.
+        append_record(spark.createDataFrame([rec], HISTORY_SCHEMA), paths["history"])
         return dict(zip(HISTORY_SCHEMA.names, rec))
     finally:
         rows.unpersist()
