@@ -165,6 +165,27 @@ def approx_error_quantiles(history: DataFrame, qs=(0.1, 0.5, 0.9),
     return out
 
 
+def importance_drift(history: DataFrame) -> DataFrame:
+    """Per run: how far feature importances move between consecutive trained batches.
+
+    Over distinct records carrying importances, in (timestamp, batch) order
+    within a run (legacy records form one run), each neighbouring pair of
+    equal-length importance vectors gets its total variation distance, half
+    the sum of absolute differences: 0 for the same ranking weights, 1 when
+    all importance moved to other features.
+    """
+    recs = distinct_records(history).where(F.col("feature_importances").isNotNull())
+    paired = with_previous(recs, ["run_id"], _order(), ["feature_importances"], "timestamp")
+    cur, prev = F.col("feature_importances"), F.col("prev_feature_importances")
+    dist = F.aggregate(F.zip_with(cur, prev, lambda a, b: F.abs(a - b)), F.lit(0.0),
+                       lambda acc, x: acc + x) / 2
+    pairs = paired.where(prev.isNotNull() & (F.size(cur) == F.size(prev))).select(
+        "run_id", dist.alias("d"))
+    return (pairs.groupBy("run_id")
+            .agg(F.count("*").alias("n_pairs"), F.avg("d").alias("mean_drift"),
+                 F.max("d").alias("max_drift")))
+
+
 def feature_name(pos) -> F.Column:
     """'open', 'high', 'low', 'volume' by position, 'f<position>' beyond."""
     names = F.array(*[F.lit(n) for n in FEATURES])

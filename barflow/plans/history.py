@@ -75,6 +75,11 @@ def model_retention_plan(spark: SparkSession, root: str, keep: int = 3,
     return spark.read.parquet(out)
 
 
+def feature_importance_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the mean and largest move of importances between consecutive batches."""
+    return h.importance_drift(history(spark, root))
+
+
 def metrics_timeline(spark: SparkSession, root: str) -> DataFrame:
     return h.timeline(history(spark, root))
 
@@ -187,3 +192,13 @@ SELECT p::INT AS position,
        CASE WHEN p < 4 THEN ['open', 'high', 'low', 'volume'][p + 1] ELSE 'f' || p END AS feature,
        importance, row_number() OVER (ORDER BY importance DESC, p)::INT AS rank
 FROM e"""
+
+IMPORTANCE_DRIFT_SQL = f"""
+WITH d AS (SELECT * FROM ({DISTINCT_HISTORY_SQL}) WHERE feature_importances IS NOT NULL),
+o AS (SELECT run_id, feature_importances AS f,
+             lag(feature_importances) OVER (PARTITION BY run_id ORDER BY "timestamp", batch) AS p
+      FROM d),
+x AS (SELECT run_id, list_sum(list_transform(range(len(f)), lambda i: abs(f[i + 1] - p[i + 1]))) / 2 AS dd
+      FROM o WHERE p IS NOT NULL AND len(f) = len(p))
+SELECT run_id, count(*)::BIGINT AS n_pairs, avg(dd) AS mean_drift, max(dd) AS max_drift
+FROM x GROUP BY run_id"""
