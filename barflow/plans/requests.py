@@ -29,7 +29,7 @@ def validate_score_requests(spark: SparkSession, root: str,
 
 def model_for_request_time(spark: SparkSession, root: str) -> DataFrame:
     """Each request's model version: the newest committed one when it arrived."""
-    reqs = requests(spark, root).select("request_id", "received_at").dropDuplicates(["request_id"])
+    reqs = requests(spark, root).select("request_id", "received_at").distinct()
     versions = committed_versions(scan_history(spark, table_path(root, "model_history")))
     return asof_versions(reqs, versions).select("request_id", "received_at", "model_path",
                                                 "model_timestamp")

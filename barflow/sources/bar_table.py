@@ -36,7 +36,7 @@ def upsert_bars(spark: SparkSession, path: str, downloads: DataFrame) -> int:
     Returns the number of rows appended.  Merging the same downloads again,
     or in another order or grouping, gives the same table.
     """
-    incoming = downloads.select(*BAR_COLUMNS).dropDuplicates(KEY)
+    incoming = downloads.select(*BAR_COLUMNS).distinct()
     if path_exists(spark, path):
         stored = spark.read.parquet(path).select(*KEY)
         incoming = incoming.join(stored, KEY, "left_anti")
