@@ -37,6 +37,7 @@ def test_hourly_bar_laws(spark):
 
 
 def test_tied_timestamps_and_one_tick_bars(spark):
+    # Made-up ticks: tied timestamps, a copy, a null size and a null price.
     t = dt.datetime(2025, 1, 1, 10, 30)
     rows = [(2, "X", t, 5.0, 1.0), (1, "X", t, 4.0, None), (3, "X", t, 6.0, 2.0),
             (3, "X", t, 6.0, 2.0), (9, "Y", t, 1.0, 1.0), (8, "Y", t, None, 1.0)]

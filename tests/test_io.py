@@ -42,6 +42,7 @@ def test_publish_writes_parsable_messages(spark, tmp_path):
 
 def test_scan_history_missing_and_corrupt(spark, tmp_path):
     assert scan_history(spark, str(tmp_path / "none")).count() == 0
+    # A deliberately corrupt history file, made up for the test.
     bad = tmp_path / "bad.parquet"
     bad.write_bytes(b"this is not a parquet file")
     with pytest.raises(Exception):

@@ -78,6 +78,7 @@ def test_quarantine_reasons_and_counts(spark):
 
 
 def test_invalid_utf8_becomes_replacement_character(spark):
+    # Deliberately broken UTF-8, made up for the test.
     raw = bytearray(b'{"date": "\xe6\xb8')
     df = spark.createDataFrame([(None, raw, "t", 0, 0, dt.datetime(2024, 1, 1), 0)], MESSAGE_SCHEMA)
     assert quarantine_messages(df).first().value == '{"date": "�'

@@ -94,6 +94,7 @@ def test_bare_and_linear_models_load(spark, tmp_path):
     assert b.kind == "gbt" and score(b.model, df).count() == 30
     li = load_model(spark, str(tmp_path / "models/r/0"))
     assert li.kind == "linear"
+    # A deliberately corrupt model folder, made up for the test.
     (tmp_path / "junk" / "metadata").mkdir(parents=True)
     (tmp_path / "junk" / "metadata" / "part-00000").write_text("not json\n")
     assert load_model(spark, str(tmp_path / "junk")) is None

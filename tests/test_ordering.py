@@ -15,6 +15,7 @@ from barflow.operators.stats import exact_median
 
 
 def timeline(spark, n=400, groups=("a", "b", None), seed=7):
+    """Made-up rows at random times in three groups, one of them null."""
     rnd = random.Random(seed)
     base = dt.datetime(2025, 1, 1)
     rows = [(rnd.choice(groups), base + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 5)),

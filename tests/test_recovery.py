@@ -18,6 +18,7 @@ BARS = "date string, open double, high double, low double, close double, volume
 
 
 def bars(spark, n=60, shift=0.0):
+    """Made-up hourly bars on a rising line."""
     rows = [(f"2025-01-{1 + i // 24:02d} {i % 24:02d}:00:00", 100.0 + i + shift, 101.0 + i + shift,
              99.0 + i + shift, 100.5 + i + shift, 1000.0 + i) for i in range(n)]
     return spark.createDataFrame(rows, BARS)
