@@ -125,3 +125,13 @@ def test_drop_incomplete_on_decoded_rows(spark):
         "date string, open double, high double, low double, close double, volume double")
     assert drop_incomplete(df).count() == 1
     assert drop_incomplete(df.where(F.lit(False))).count() == 0
+
+
+def test_date_text_compares_exactly(spark):
+    # Made-up copies whose date texts differ only in case or spacing.
+    base = GOOD
+    variants = [base, base.replace("2024-01-01 00:00:00", "2024-01-01  00:00:00"),
+                base.replace("2024-01-01 00:00:00", "2024-01-01 00:00:00 ")]
+    kept = kept_messages(records(spark, variants + [base]), ["topic", "date"])
+    rep = duplicate_report(kept).first()
+    assert (rep.n_kept, rep.n_bars, rep.n_copies) == (4, 3, 1)
