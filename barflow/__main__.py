@@ -1,7 +1,8 @@
 """Run one job over a data folder and store its result.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/barflow \\
-        -m barflow clean_bars_from_messages /data/market /data/out/clean_bars
+        --py-files barflow.zip barflow/__main__.py \\
+        clean_bars_from_messages /data/market /data/out/clean_bars
 
 The result is written as Parquet to the output path, which must not exist
 yet.  ``--list`` prints the job names.
