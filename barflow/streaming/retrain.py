@@ -23,7 +23,8 @@ from barflow.operators.history import append_record, path_exists, scan_history
 from barflow.operators.models import load_model, save_model, version_path
 from barflow.operators.messages import kept_messages
 from barflow.operators.regression import GBTParams, tree_shape
-from barflow.operators.training import evaluate_saved, fit_and_evaluate
+from barflow.operators.features import READY, readiness_of
+from barflow.operators.training import evaluate_saved, fit_and_evaluate, split_counts
 from barflow.schemas import HISTORY_SCHEMA
 
 
@@ -45,19 +46,25 @@ def train_batch(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: s
                 share: int = 80) -> dict | None:
     """One micro-batch: guard, fit, evaluate, save, record.  Returns the record written."""
     paths = store_paths(root, run_id)
-    if already_recorded(spark, paths["history"], run_id, batch_id):
-        return None
     rows = batch_df.withColumn("is_train", is_train(F.col("date"), seed, share)) \
                    .persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Count first: a batch too small to train writes nothing, so only a
+        # ready batch needs the history and store checks.
+        counts = split_counts(rows)
+        if readiness_of(sum(counts), *counts) != READY:
+            return None
+        if already_recorded(spark, paths["history"], run_id, batch_id):
+            return None
         path = version_path(paths["models"], run_id, batch_id)
         saved = load_model(spark, path) if path_exists(spark, path) else None
         if saved is not None:
             # A retry after the model was saved but before its record was
             # written: evaluate and record the saved version as it is.
-            res = evaluate_saved(spark, rows, saved.model)
+            res = evaluate_saved(spark, rows, saved.model, counts=counts)
         else:
-            res = fit_and_evaluate(spark, rows, params, keep_model=True, persist=False)
+            res = fit_and_evaluate(spark, rows, params, keep_model=True, persist=False,
+                                   counts=counts)
             if res.model is None:
                 return None
             path = save_model(res.model, paths["models"], run_id, batch_id)
