@@ -78,3 +78,17 @@ def test_intervals_longer_than_a_day_and_before_1970(spark):
     assert got == [dt.datetime(1969, 12, 31, 23, 0), dt.datetime(2025, 1, 8, 1)]
     week = df.select(interval_start(F.col("ts"), "1 week").alias("s")).collect()[1].s
     assert week == dt.datetime(2025, 1, 2)
+
+
+def test_quarter_hour_bars_match_sql(spark):
+    from tests.conftest import duck, rows_of_duck, rows_of_spark
+    root = data_dir("odd")
+    sql = """
+    WITH t AS (SELECT DISTINCT tick_id, symbol, timezone('UTC', ts) AS ts, price, size
+               FROM ticks WHERE price IS NOT NULL)
+    SELECT symbol, time_bucket(INTERVAL 15 MINUTE, ts) AS bar_start,
+           first(price ORDER BY ts, tick_id), max(price), min(price),
+           last(price ORDER BY ts, tick_id), sum(size), count(*)
+    FROM t GROUP BY ALL"""
+    got = resample_ticks_to_bars(spark, root, "15 minutes")
+    assert rows_of_spark(got) == rows_of_duck(duck(root), sql)
