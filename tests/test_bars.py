@@ -92,3 +92,18 @@ def test_quarter_hour_bars_match_sql(spark):
     FROM t GROUP BY ALL"""
     got = resample_ticks_to_bars(spark, root, "15 minutes")
     assert rows_of_spark(got) == rows_of_duck(duck(root), sql)
+
+
+def test_late_ticks_with_another_lateness_match_sql(spark):
+    from barflow.plans.ticks import late_tick_counts
+    from tests.conftest import duck, rows_of_duck, rows_of_spark
+    root = data_dir("odd")
+    sql = """
+    WITH t AS (SELECT DISTINCT tick_id, symbol, timezone('UTC', ts) AS ts,
+                      timezone('UTC', received_at) AS r FROM ticks)
+    SELECT symbol, CAST(ts AS DATE), count(*),
+           count(*) FILTER (WHERE epoch_us(r) - epoch_us(ts) > 1800000000),
+           max((epoch_us(r) - epoch_us(ts)) / 1e6)
+    FROM t GROUP BY ALL"""
+    got = late_tick_counts(spark, root, lateness="30 minutes")
+    assert rows_of_spark(got) == rows_of_duck(duck(root), sql)
