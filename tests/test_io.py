@@ -131,3 +131,18 @@ def test_scan_history_reads_a_json_array_file(spark, tmp_path):
     assert [r.batch for r in rows] == [0, 2]
     assert rows[0].timestamp == dt.datetime(2024, 1, 30, 23, 0, 0, 250000)
     assert rows[1].feature_importances == [0.0, 1.0, 0.0, 0.0] and rows[1].run_id is None
+
+
+def test_scan_bars_with_given_end_and_period(spark):
+    from tests.conftest import duck, rows_of_duck
+    root = data_dir("sf0.01")
+    end = dt.datetime(2025, 12, 15, 0, 0)
+    got = downloads.scan_bars(spark, root, symbol="PRYL-USD", as_of=end, period="3 days")
+    sql = """
+    SELECT download_id, timezone('UTC', fetched_at), symbol, timezone('UTC', "Datetime"),
+           "Open", "High", "Low", "Close", "Volume"
+    FROM price_downloads
+    WHERE symbol = 'PRYL-USD' AND timezone('UTC', "Datetime") > TIMESTAMP '2025-12-12 00:00:00'
+      AND timezone('UTC', "Datetime") <= TIMESTAMP '2025-12-15 00:00:00'"""
+    want = rows_of_duck(duck(root), sql)
+    assert want and rows_of_spark(got) == want
