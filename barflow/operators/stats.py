@@ -1,11 +1,9 @@
-"""Quantiles of large columns.
-
-``exact_median`` finds the exact median (the mean of the two middle
-values for an even count) without gathering a column into one task: an
-approximate percentile brackets the middle ranks, one pass counts the rows
-below the bracket, and only the distinct values inside the bracket, a small
-set whose size depends on the approximation accuracy rather than on the
-row count, reach the driver.
+"""Exact ranks of large columns.
+
+The value at a rank is found by narrowing: each pass counts the values in
+``BINS`` equal steps between the smallest and the largest one left and goes
+on with the step that holds the rank.  The driver receives at most ``BINS``
+rows per pass, however many rows the column has.
 """
 
 from __future__ import annotations
@@ -13,36 +11,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
+BINS = 1_024
+LARGEST = 1.7976931348623157e308
+
+
+def _half(v):
+    """Half the value, infinities as the largest numbers, so that differences stay finite."""
+    return F.greatest(F.least(v.cast("double"), F.lit(LARGEST)), F.lit(-LARGEST)) / 2
+
+
+def value_at_rank(values: DataFrame, col: str, rank: int):
+    """The non-null value of ``col`` with ``rank`` smaller-or-equal ones before it (0: smallest).
+
+    None when there are not that many values.  NaN is not expected.
+    """
+    left = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    first = left.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    if not 0 <= rank < first["n"]:
+        return None
+    lo, hi = first["lo"], first["hi"]
+    while lo != hi:
+        span = _half(F.lit(hi)) - _half(F.lit(lo))
+        step = F.least(F.floor((_half(F.col("v")) - _half(F.lit(lo))) / span * BINS), F.lit(BINS - 1))
+        counts = (left.where(F.col("v").between(lo, hi)).groupBy(step.alias("step"))
+                  .agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+                  .orderBy("step").collect())
+        for row in counts:
+            if rank < row["n"]:
+                lo, hi = row["lo"], row["hi"]
+                break
+            rank -= row["n"]
+    return lo
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = ACCURACY) -> float | None:
-    """Exact median of the non-null, non-NaN values of ``col``."""
-    vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = vals.count()
+def exact_median(df: DataFrame, col: str) -> float | None:
+    """Exact median of the non-null, non-NaN values of ``col``; the mean of the middle two."""
+    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    n = values.count()
     if n == 0:
         return None
-    k1, k2 = (n - 1) // 2, n // 2
-    margin = 2 * n // accuracy + 2
-    qlo = max(0.0, (k1 - margin) / n)
-    qhi = min(1.0, (k2 + margin + 1) / n)
-    lo, hi = vals.agg(F.percentile_approx("v", [qlo, qhi], accuracy)).first()[0]
-    below = vals.where(F.col("v") < lo).count()
-    if below > k1:
-        lo = None
-    if lo is None:
-        below = 0
-    window = vals if lo is None else vals.where(F.col("v") >= lo)
-    counts = (window.where(F.col("v") <= hi).groupBy("v").count().orderBy("v").collect())
-    seen = below
-    picked = {}
-    for row in counts:
-        start, seen = seen, seen + row["count"]
-        for k in (k1, k2):
-            if k not in picked and start <= k < seen:
-                picked[k] = row["v"]
-    if len(picked) < 2:
-        # The bracket missed (only possible with extreme ties); fall back to
-        # the exact percentile aggregate.
-        return vals.agg(F.median("v")).first()[0]
-    return (picked[k1] + picked[k2]) / 2.0
+    middle = value_at_rank(values, "v", n // 2)
+    return middle if n % 2 else (value_at_rank(values, "v", n // 2 - 1) + middle) / 2.0
