@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
-from barflow.llm.tables import documents, id_and_text, staged
+from barflow.llm.tables import documents, id_and_text, rows_with_ids, staged
 from barflow.llm.words import mixed, text_slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -221,6 +221,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return _with_components(members, connected_components(spark, links.unionByName(more)))
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents without near duplicates: of each component the smallest doc_id stays."""
+    named = near_duplicates(spark, docs)
+    return rows_with_ids(docs, named.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
 def _with_components(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Name every document's component by its smallest doc_id."""
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import documents, id_and_text, staged
+from barflow.llm.tables import documents, id_and_text, rows_with_ids, staged
 from barflow.llm.words import PUNCTUATED, text_of_word, text_slices, window_hashes, word_hashes
 from barflow.operators.stats import value_at_rank
 from barflow.session import read_table
@@ -114,9 +114,11 @@ def resample(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFra
 
 
 def draw_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The drawn documents, with all their columns.  Rows without a doc_id are left out."""
-    drawn = resample(spark, docs, labels).where("kept").select("doc_id").distinct()
-    return docs.join(drawn, "doc_id", "left_semi").select(*docs.columns)
+    """The drawn documents, with all their columns.
+
+    Rows that share a doc_id stay when one of them is drawn.
+    """
+    return rows_with_ids(docs, resample(spark, docs, labels).where("kept"))
 
 
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:

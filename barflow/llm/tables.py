@@ -29,6 +29,12 @@ def id_and_text(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("string").alias("text"))
 
 
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is in ``ids``; a null there stands for rows without an id."""
+    wanted = ids.select(F.col("doc_id").alias("_wanted_id")).distinct()
+    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted_id")), "left_semi")
+
+
 def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under the cluster's shared folder and read it back.
 

@@ -76,14 +76,25 @@ def word_hashes(texts: pa.Array, fold_case: bool = False,
     The words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``; a null
     text has none.  ``fold_case`` reads A-Z as a-z.
     """
+    data, offsets = text_bytes(texts)
+    hashes, first, _ = placed_words(data, offsets, fold_case, classes)
+    return hashes, np.searchsorted(first, offsets)
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in one array, and where each text begins and ends."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if not len(texts) or texts.buffers()[2] is None:
+        return np.zeros(0, dtype=np.uint8), np.zeros(len(texts) + 1, dtype=np.int64)
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(texts) or offsets[0] == offsets[-1]:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
-    data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+    return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def placed_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False,
+                 classes: np.ndarray = PLAIN) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, and the bytes at which each begins and ends."""
     values, inverse = _VALUES[fold_case], pow(_BASE, -1, 1 << 64)
-    hashes, begins, at = [], [], 0
+    hashes, begins, ends, at = [np.zeros(0, dtype=np.uint64)], [offsets[:0]], [offsets[:0]], 0
     while at < len(data):
         end = _block_end(data, offsets, at, classes)
         block = data[at:end]
@@ -100,8 +111,9 @@ def word_hashes(texts: pa.Array, fold_case: bool = False,
         np.cumsum(values[block] * _powers(_BASE, len(block))[:len(block)], out=running[1:])
         hashes.append(mixed((running[last] - running[first]) * _powers(inverse, len(block))[first]))
         begins.append(first + at)
+        ends.append(last + at)
         at = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets)
+    return np.concatenate(hashes), np.concatenate(begins), np.concatenate(ends)
 
 
 def _block_end(data: np.ndarray, offsets: np.ndarray, at: int, classes: np.ndarray) -> int:
