@@ -31,7 +31,7 @@ MAX_REPEATS = 2
 BLOCKS = 16_384
 OUTPUT_SHARDS = 16
 # Pieces in which the documents of all sources are put in order side by side.
-ORDER_BUCKETS = 65_536
+ORDER_BUCKETS = 16_384
 SEED = 20_250_101
 
 
