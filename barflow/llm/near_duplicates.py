@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
-from barflow.llm.tables import documents, id_and_text, rows_with_ids, staged
+from barflow.llm.tables import documents, id_and_text, rows_likely_with_ids, rows_with_ids, staged
 from barflow.llm.words import mixed, text_slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 SHARED, UNION = 75, 100
 # Counters of the shingle frequencies; shingles far above a counter's average are frequent.
 FREQUENCY_BUCKETS = 65_536
+# Classes of shingles by their first eight bits, for the suffix filter.
+CLASSES = 256
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -60,9 +62,15 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mixed(shingles + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def least_overlap(a, b):
-    """Smallest number of shared shingles with which sets of these sizes link."""
-    return -(-(SHARED * (a + b)) // (SHARED + UNION))
+def set_profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of ``CLASSES`` classes, 255 at most."""
+    classes = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=CLASSES)
+    return np.minimum(classes, 255).astype(np.uint8).tobytes()
+
+
+def least_overlap(sizes):
+    """Smallest number of shared shingles with which two sets of ``sizes`` in sum link."""
+    return -(-(SHARED * sizes) // (SHARED + UNION))
 
 
 def prefix_length(size: int) -> int:
@@ -71,7 +79,7 @@ def prefix_length(size: int) -> int:
 
 
 def describe_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per document its set's size and node; and per task the shingles' frequencies."""
+    """Per document its set's size, node and profile; and per task the shingles' frequencies."""
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64)
         for batch in text_slices(batches):
@@ -80,17 +88,18 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                                   minlength=FREQUENCY_BUCKETS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
-                 pa.array(map(set_hash, sets), pa.int64()), pa.nulls(len(sets), pa.binary())],
-                ["doc_id", "n_shingles", "node", "frequencies"])
+                 pa.array(map(set_hash, sets), pa.int64()), pa.array(map(set_profile, sets), pa.binary())],
+                ["doc_id", "n_shingles", "node", "profile"])
+        # The last row of a task holds its shingle frequencies instead.
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(1, pa.int64()), pa.array([-1]), pa.nulls(1, pa.int64()),
              pa.array([counts.astype("<i8").tobytes()], pa.binary())],
-            ["doc_id", "n_shingles", "node", "frequencies"])
+            ["doc_id", "n_shingles", "node", "profile"])
 
     rows = staged(docs.sparkSession, id_and_text(docs).mapInArrow(
-        summaries, "doc_id bigint, n_shingles bigint, node bigint, frequencies binary"), "shingle_sets")
-    return (rows.where("n_shingles >= 0").select("doc_id", "n_shingles", "node"),
-            rows.where("n_shingles < 0").select("frequencies"))
+        summaries, "doc_id bigint, n_shingles bigint, node bigint, profile binary"), "shingle_sets")
+    return (rows.where("n_shingles >= 0"),
+            rows.where("n_shingles < 0").select(F.col("profile").alias("frequencies")))
 
 
 def frequency_levels(counted: DataFrame) -> np.ndarray:
@@ -114,13 +123,12 @@ def frequency_levels(counted: DataFrame) -> np.ndarray:
 def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """The prefix shingles of every node, in rare-first order.
 
-    ``place`` is the shingle's position in the order, and ``profile`` counts
-    the whole set in four classes, for the suffix filter.
+    ``place`` is the shingle's position in the order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in text_slices(batches):
-            columns: list[list[np.ndarray]] = [[], [], [], [], []]
+            columns: list[list[np.ndarray]] = [[], [], [], []]
             for shingles in shingle_sets(batch.column("text")):
                 node = set_hash(shingles)
                 if not len(shingles) or node in seen:
@@ -128,18 +136,16 @@ def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 seen.add(node)
                 level = levels[(shingles % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)]
                 order = np.sort(level.astype(np.uint64) << np.uint64(56) | shingles >> np.uint64(8))
-                classes = np.minimum(np.bincount((shingles >> np.uint64(62)).astype(np.int64), minlength=4), 32_767)
                 first = order[:prefix_length(len(shingles))].astype(np.int64)
-                profile = int((classes << np.array([0, 15, 30, 45])).sum())
                 for column, values in zip(columns, (
                         first, np.full(len(first), node), np.full(len(first), len(shingles), dtype=np.int32),
-                        np.arange(len(first), dtype=np.int32), np.full(len(first), profile))):
+                        np.arange(len(first), dtype=np.int32))):
                     column.append(values)
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
-                                                 ["shingle", "node", "size", "place", "profile"])
+                                                 ["shingle", "node", "size", "place"])
 
-    return id_and_text(docs).mapInArrow(run, "shingle bigint, node bigint, size int, place int, profile bigint")
+    return id_and_text(docs).mapInArrow(run, "shingle bigint, node bigint, size int, place int")
 
 
 def may_link(a: str, b: str) -> Column:
@@ -150,18 +156,40 @@ def may_link(a: str, b: str) -> Column:
     length = UNION * F.least(size_a, size_b) >= SHARED * F.greatest(size_a, size_b)
     position = (F.least(place_a, place_b) + 1
                 + F.least(size_a - place_a - 1, size_b - place_b - 1)) >= needed
-    apart = sum((F.abs(F.shiftright(f"{a}.profile", shift).bitwiseAND(32_767)
-                       - F.shiftright(f"{b}.profile", shift).bitwiseAND(32_767))
-                 for shift in (0, 15, 30, 45)), F.lit(0))
-    suffix = apart <= size_a + size_b - 2 * needed
-    return length & position & suffix
+    return length & position
+
+
+def _within_suffix(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose sets, counted in ``CLASSES`` classes, are not already too far apart.
+
+    The counts' differences add up to at most the number of shingles that
+    only one set has, and linked sets have few of those.
+    """
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8)
+                    .reshape(-1, CLASSES).astype(np.int16) for c in ("profile_a", "profile_b"))
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            apart = np.abs(a - b).sum(axis=1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= sizes - 2 * least_overlap(sizes)))
+
+    def side(name: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"),
+                            F.col("profile").alias(f"profile_{name}"))
+
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", "size_a", "size_b", "profile_a", "profile_b")
+            .mapInArrow(near, "a bigint, b bigint"))
 
 
 def verified_links(spark: SparkSession, pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of nodes (a, b) whose whole sets reach the similarity."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = (members.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-              .select("doc_id").distinct())
+    nodes = _nodes_of(pairs)
+    known = staged(spark, members.join(nodes, "node", "left_semi").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
+        F.max("profile").alias("profile")), "compared_nodes")
+    pairs = staged(spark, _within_suffix(pairs, known), "compared_pairs")
+    chosen = known.join(_nodes_of(pairs), "node", "left_semi").select("doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -179,11 +207,16 @@ def verified_links(spark: SparkSession, pairs: DataFrame, docs: DataFrame, membe
                 linked.append(UNION * shared >= SHARED * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    found = staged(spark, id_and_text(docs).join(chosen, "doc_id", "left_semi")
+    # Rows that repeat a doc_id may bring a node's set more than once.
+    found = staged(spark, rows_likely_with_ids(id_and_text(docs), chosen)
                    .mapInArrow(sets, "node bigint, shingles binary"), "compared_sets")
     both = (pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(found.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
-    return staged(spark, both.mapInArrow(compare, "a bigint, b bigint"), "near_links")
+    return staged(spark, both.mapInArrow(compare, "a bigint, b bigint").distinct(), "near_links")
+
+
+def _nodes_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -194,7 +227,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     component unless all its documents have none.
     """
     members, frequencies = describe_sets(docs)
-    entry = F.struct("size", "node", "place", "profile")
+    entry = F.struct("size", "node", "place")
     same = Window.partitionBy("shingle")
     shared = staged(spark, (
         prefixes(docs, frequency_levels(frequencies))
@@ -206,13 +239,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
                           F.greatest("entry.node", "hub.node").alias("b")).distinct(), "hub_pairs")
     links = verified_links(spark, hubs, docs, members)
     roots = connected_components(spark, links)
-    placed = (shared.select("shingle", "entry", F.col("entry.node").alias("node"))
-              .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    mixed_groups = (placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                    .where("low != high").select("shingle"))
-    open_entries = placed.join(mixed_groups, "shingle", "left_semi").select("shingle", "root", "entry").distinct()
-    left = open_entries.select("shingle", F.col("root").alias("root_x"), F.col("entry").alias("x"))
-    right = open_entries.select("shingle", F.col("root").alias("root_y"), F.col("entry").alias("y"))
+    # Only shingles that still stand in more than one component can add a link between components.
+    split = (shared.select("shingle", F.col("entry.node").alias("node")).join(roots, "node", "left")
+             .groupBy("shingle").agg(F.min(F.coalesce("root", "node")).alias("low"),
+                                     F.max(F.coalesce("root", "node")).alias("high"))
+             .where("low != high").select("shingle"))
+    entries = staged(spark, shared.join(split, "shingle", "left_semi")
+                     .select("shingle", "entry", F.col("entry.node").alias("node")).distinct()
+                     .join(roots, "node", "left")
+                     .select("shingle", "entry", F.coalesce("root", "node").alias("root")), "open_shingles")
+    left = entries.select("shingle", F.col("root").alias("root_x"), F.col("entry").alias("x"))
+    right = entries.select("shingle", F.col("root").alias("root_y"), F.col("entry").alias("y"))
     rest = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("x.node") < F.col("y.node"))
                       & (F.col("root_x") != F.col("root_y")) & may_link("x", "y"))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
@@ -229,7 +266,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def _with_components(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Name every document's component by its smallest doc_id."""
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = members.drop("profile").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     alone = placed.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
     return (placed.where("n_shingles > 0").join(names, "root")
