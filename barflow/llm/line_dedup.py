@@ -5,8 +5,8 @@ in ``BREAK_WORDS`` different words, so that text without full stops has lines
 too.  Its hash covers
 its first ``LINE_WORDS`` words, running on into the lines that follow, so
 that short common lines alone match nothing.  Winnowing keeps the smallest
-hash of every two neighbouring lines as a fingerprint: a passage with two
-whole lines has one wherever it stands.  A document is then compared with
+hash of every ``WINDOW_LINES`` neighbouring lines as a fingerprint: a passage
+with that many whole lines has one wherever it stands.  A document is then compared with
 the first document of each of its fingerprints.  Matches grow both ways
 word by word, and runs of ``PASSAGE_WORDS`` words or more are removed from
 the later document.
@@ -18,14 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import documents, id_and_text, staged
+from barflow.llm.tables import documents, id_and_text, rows_likely_with_ids, staged
 from barflow.llm.words import placed_words, text_bytes, text_slices, window_hashes, word_hashes
 
 LINE_WORDS = 16
 BREAK_WORDS = 24
+WINDOW_LINES = 3
 PASSAGE_WORDS = 50
 
 
@@ -44,18 +45,30 @@ def line_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows[lines], np.searchsorted(bounds, first[lines], side="right") - 1
 
 
+def window_minima(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which lines have the smallest hash of some ``WINDOW_LINES`` neighbouring lines of their text.
+
+    All lines of a text that has fewer are one window.
+    """
+    chosen = np.zeros(len(hashes), dtype=bool)
+    first = np.searchsorted(text, text)
+    last = np.searchsorted(text, text, side="right") - 1
+    at = np.arange(len(hashes))
+    starts = at[(at + WINDOW_LINES - 1 <= last) | (at == first)]
+    best = starts.copy()
+    for i in range(1, WINDOW_LINES):
+        other = np.minimum(starts + i, last[starts])
+        best = np.where(hashes[other] < hashes[best], other, best)
+    chosen[best] = True
+    return chosen
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
     """Distinct fingerprints per document, and whether it has one more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             hashes, text = line_hashes(batch.column("text"))
-            chosen = np.ones(len(hashes), dtype=bool)
-            if len(hashes) > 1:
-                same = text[1:] == text[:-1]
-                beats_next = ~same | (hashes[:-1] <= hashes[1:])
-                beats_last = ~same | (hashes[1:] <= hashes[:-1])
-                chosen[1:-1] = (same[1:] & beats_next[1:]) | (same[:-1] & beats_last[:-1]) | ~(same[1:] | same[:-1])
-                chosen[0], chosen[-1] = beats_next[0], beats_last[-1]
+            chosen = window_minima(hashes, text)
             order = np.lexsort((hashes[chosen], text[chosen]))
             hashes, text = hashes[chosen][order], text[chosen][order]
             new = np.ones(len(hashes), dtype=bool)
@@ -92,8 +105,19 @@ def repeated_runs(text: str, earlier: str | None) -> list[tuple[int, int]]:
     return _runs(covered)
 
 
+def joined_runs(runs: Column) -> Column:
+    """Sorted word ranges with those that overlap or touch made one."""
+    def add(done: Column, run: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        return (F.when(last["end"] >= run["start"],
+                       F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(
+                           last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end")))))
+                .otherwise(F.concat(done, F.array(run))))
+    return F.aggregate(runs, F.array().cast("array<struct<start: bigint, end: bigint>>"), add)
+
+
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Per document with any: doc_id and ``runs``, the word ranges that repeat earlier text."""
+    """Per text with any: doc_id, text_hash and ``runs``, the word ranges that repeat earlier text."""
     marks = staged(spark, fingerprints(docs), "fingerprints")
     firsts = (marks.groupBy("fingerprint")
               .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max("again").alias("any"))
@@ -103,8 +127,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
                            "again")
                    .where("first_id IS NOT NULL OR again").select("doc_id", "first_id").distinct(), "passage_pairs")
     needed = pairs.select("doc_id").union(pairs.select("first_id")).distinct()
-    texts = staged(spark, id_and_text(docs).join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
-                   "passage_texts")
+    texts = staged(spark, rows_likely_with_ids(id_and_text(docs), needed)
+                   .withColumn("text_hash", F.xxhash64("text")), "passage_texts")
     both = (pairs.join(texts, "doc_id")
             .join(texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("earlier")), "first_id", "left"))
 
@@ -113,23 +137,24 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
             runs = [repeated_runs(t or "", e) for t, e in
                     zip(batch.column("text").to_pylist(), batch.column("earlier").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"),
+                [batch.column("doc_id"), batch.column("text_hash"),
                  pa.array([[{"start": a, "end": b} for a, b in r] for r in runs],
-                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["doc_id", "runs"])
+                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                ["doc_id", "text_hash", "runs"])
 
-    found = both.select("doc_id", "text", "earlier").mapInArrow(
-        compare, "doc_id bigint, runs array<struct<start: bigint, end: bigint>>")
-    return (found.where(F.size("runs") > 0).groupBy("doc_id")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs")))
+    found = both.select("doc_id", "text_hash", "text", "earlier").mapInArrow(
+        compare, "doc_id bigint, text_hash bigint, runs array<struct<start: bigint, end: bigint>>")
+    runs = F.array_sort(F.array_distinct(F.flatten(F.collect_list("runs"))))
+    return found.where(F.size("runs") > 0).groupBy("doc_id", "text_hash").agg(joined_runs(runs).alias("runs"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per document: doc_id, its text without repeated passages, and how many words went.
 
     The document with the smallest doc_id keeps a passage; an exact copy of
-    another document loses all its text.  Rows that repeat a doc_id count as
-    copies of one document and are cut alike, and rows without a doc_id are
-    left as they are.  A null text stays null.
+    another document loses all its text.  Rows that repeat a doc_id keep what
+    they share with each other, and rows without a doc_id are left as they
+    are.  A null text stays null.
     """
     runs = staged(spark, repeated_passages(spark, docs), "repeated_passages")
 
@@ -144,21 +169,28 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
                     continue
                 kept, at = [], int(offsets[i])
                 places = np.append(begins[bounds[i]:bounds[i + 1]], offsets[i + 1])
-                done = 0
                 for run in ranges:
-                    start, end = max(run["start"], done), max(run["end"], done)
-                    kept.append(data[at:max(at, int(places[start]))].tobytes())
-                    at, done = int(places[end]), end
-                    removed[i] += end - start
+                    kept.append(data[at:int(places[run["start"]])].tobytes())
+                    at = int(places[run["end"]])
+                    removed[i] += run["end"] - run["start"]
                 texts[i] = b"".join([*kept, data[at:offsets[i + 1]].tobytes()]).decode("utf-8", "replace")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(np.diff(bounds)),
                  pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
 
-    return (id_and_text(docs).join(runs, "doc_id", "left")
-            .mapInArrow(cut, "doc_id bigint, text string, n_words bigint, n_removed bigint"))
+    return (id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
+            .join(runs, ["doc_id", "text_hash"], "left").mapInArrow(cut, "doc_id bigint, text string, n_words bigint, n_removed bigint"))
 
 
-def passage_free_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document of a data folder without the passages that repeat earlier ones."""
-    return drop_repeated_passages(spark, documents(spark, root))
+def document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document of a data folder: the word ranges that repeat earlier text.
+
+    ``runs`` is empty and ``n_removed`` 0 where nothing repeats.
+    """
+    docs = id_and_text(documents(spark, root))
+    runs = F.coalesce("runs", F.array().cast("array<struct<start: bigint, end: bigint>>"))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+            .join(repeated_passages(spark, docs), ["doc_id", "text_hash"], "left")
+            .select("doc_id", runs.alias("runs"),
+                    F.aggregate(runs, F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
+                    .alias("n_removed")))
