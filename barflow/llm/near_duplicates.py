@@ -10,9 +10,9 @@ at least 0.75.  Documents with equal sets are one node.
   shingle but cannot reach the similarity.
 - Every node is first compared with the smallest node of each of its prefix
   shingles.  What that links needs no further pairs among itself, so a large
-  group of near copies costs one comparison per copy.  All pairs left over
-  between different components are then compared, each once, so that no link
-  that could join two components is missed.
+  group of near copies costs one comparison per copy.  Pairs left over
+  between different components are then compared, each at most once, until
+  none is left that could join two components.
 """
 
 from __future__ import annotations
@@ -182,14 +182,14 @@ def _within_suffix(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .mapInArrow(near, "a bigint, b bigint"))
 
 
-def verified_links(spark: SparkSession, pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of nodes (a, b) whose whole sets reach the similarity."""
-    nodes = _nodes_of(pairs)
-    known = staged(spark, members.join(nodes, "node", "left_semi").groupBy("node").agg(
+def candidate_pairs(spark: SparkSession, pairs: DataFrame, docs: DataFrame,
+                    members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs of nodes (a, b) that pass the suffix filter, and their nodes' whole sets."""
+    known = staged(spark, members.join(_nodes_of(pairs), "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
         F.max("profile").alias("profile")), "compared_nodes")
-    pairs = staged(spark, _within_suffix(pairs, known), "compared_pairs")
-    chosen = known.join(_nodes_of(pairs), "node", "left_semi").select("doc_id")
+    near = staged(spark, _within_suffix(pairs, known), "compared_pairs")
+    chosen = known.join(_nodes_of(near), "node", "left_semi").select("doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -198,6 +198,13 @@ def verified_links(spark: SparkSession, pairs: DataFrame, docs: DataFrame, membe
                 [pa.array(map(set_hash, found), pa.int64()),
                  pa.array([s.astype("<u8").tobytes() for s in found], pa.binary())], ["node", "shingles"])
 
+    # Rows that repeat a doc_id may bring a node's set more than once.
+    return near, staged(spark, rows_likely_with_ids(id_and_text(docs), chosen)
+                        .mapInArrow(sets, "node bigint, shingles binary"), "compared_sets")
+
+
+def verified_links(spark: SparkSession, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of nodes (a, b) whose whole sets reach the similarity."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -207,14 +214,34 @@ def verified_links(spark: SparkSession, pairs: DataFrame, docs: DataFrame, membe
                 linked.append(UNION * shared >= SHARED * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    # Rows that repeat a doc_id may bring a node's set more than once.
-    found = staged(spark, rows_likely_with_ids(id_and_text(docs), chosen)
-                   .mapInArrow(sets, "node bigint, shingles binary"), "compared_sets")
-    both = (pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(found.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
+    both = (pairs.select("a", "b").join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
     return staged(spark, both.mapInArrow(compare, "a bigint, b bigint").distinct(), "near_links")
 
 
+def joined_components(spark: SparkSession, links: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Components of the nodes, after every pair that could join two of them is compared.
+
+    Every component is compared with one other first, by one pair, then by
+    ever more of the pairs between components that are still apart; pairs
+    inside one component can't change anything and are dropped.
+    """
+    most = 1
+    while True:
+        roots = staged(spark, connected_components(spark, links), "component_roots")
+        x = roots.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
+        y = roots.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
+        root_a, root_b = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
+        between = Window.partitionBy(F.greatest(root_a, root_b)).orderBy(F.least(root_a, root_b), "a", "b")
+        apart = staged(spark, pairs.join(x, "a", "left").join(y, "b", "left").where(root_a != root_b)
+                       .withColumn("turn", F.row_number().over(between)).select("a", "b", "turn"), "open_pairs")
+        if apart.isEmpty():
+            return roots
+        links = links.unionByName(verified_links(spark, apart.where(F.col("turn") <= most), sets))
+        pairs = apart.where(F.col("turn") > most)
+        most *= 16
+
+
 def _nodes_of(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
 
@@ -237,7 +264,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     hubs = staged(spark, shared.where((F.col("entry.node") != F.col("hub.node")) & may_link("entry", "hub"))
                   .select(F.least("entry.node", "hub.node").alias("a"),
                           F.greatest("entry.node", "hub.node").alias("b")).distinct(), "hub_pairs")
-    links = verified_links(spark, hubs, docs, members)
+    links = verified_links(spark, *candidate_pairs(spark, hubs, docs, members))
     roots = connected_components(spark, links)
     # Only shingles that still stand in more than one component can add a link between components.
     split = (shared.select("shingle", F.col("entry.node").alias("node")).join(roots, "node", "left")
@@ -254,8 +281,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
                       & (F.col("root_x") != F.col("root_y")) & may_link("x", "y"))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
             .join(hubs, ["a", "b"], "left_anti"))
-    more = verified_links(spark, staged(spark, rest, "open_pairs"), docs, members)
-    return _with_components(members, connected_components(spark, links.unionByName(more)))
+    pairs, sets = candidate_pairs(spark, staged(spark, rest, "open_pairs"), docs, members)
+    return _with_components(members, joined_components(spark, links, pairs, sets))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
