@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import documents, id_and_text, rows_likely_with_ids, staged
+from barflow.llm.tables import documents, id_and_text, rows_likely_with_ids, staged, word_count
 from barflow.llm.words import placed_words, text_bytes, text_slices, window_hashes, word_hashes
 
 LINE_WORDS = 16
@@ -129,8 +129,16 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     needed = pairs.select("doc_id").union(pairs.select("first_id")).distinct()
     texts = staged(spark, rows_likely_with_ids(id_and_text(docs), needed)
                    .withColumn("text_hash", F.xxhash64("text")), "passage_texts")
-    both = (pairs.join(texts, "doc_id")
+    hashes = texts.select("doc_id", "text_hash")
+    earlier = hashes.select(F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash"))
+    # A copy of the whole text is settled by its hash; other pairs need both texts.
+    pairs = staged(spark, pairs.join(hashes, "doc_id").join(earlier, "first_id", "left")
+                   .withColumn("copy", F.col("text_hash").eqNullSafe(F.col("first_hash"))), "passage_pairs")
+    copied = pairs.where("copy").select("doc_id", "text_hash").distinct()
+    both = (pairs.where("NOT copy").select("doc_id", "text_hash", "first_id")
+            .join(copied, ["doc_id", "text_hash"], "left_anti").join(texts, ["doc_id", "text_hash"])
             .join(texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("earlier")), "first_id", "left"))
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), word_count().alias("end")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -145,7 +153,10 @@ def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
     found = both.select("doc_id", "text_hash", "text", "earlier").mapInArrow(
         compare, "doc_id bigint, text_hash bigint, runs array<struct<start: bigint, end: bigint>>")
     runs = F.array_sort(F.array_distinct(F.flatten(F.collect_list("runs"))))
-    return found.where(F.size("runs") > 0).groupBy("doc_id", "text_hash").agg(joined_runs(runs).alias("runs"))
+    copies = (texts.join(copied, ["doc_id", "text_hash"], "left_semi").withColumn("runs", whole)
+              .where(F.col("runs")[0]["end"] >= PASSAGE_WORDS).select("doc_id", "text_hash", "runs").distinct())
+    return (found.where(F.size("runs") > 0).groupBy("doc_id", "text_hash").agg(joined_runs(runs).alias("runs"))
+            .unionByName(copies))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import WORD, WORD_SPACE, documents, staged, text_or_empty
+from barflow.llm.tables import WORD, WORD_SPACE, documents, staged, word_count
 
 # Weights of the sources in code-point order (null last), repeating.
 WEIGHTS = (5, 2, 1)
@@ -35,11 +35,6 @@ ORDER_BUCKETS = 16_384
 SEED = 20_250_101
 
 
-def word_count(col: str = "text"):
-    """Words of a text: runs of characters other than ASCII white space."""
-    return F.regexp_count(text_or_empty(col), F.lit(WORD)).cast("bigint")
-
-
 def target_sizes(sizes: list[int], weights: list[float], share: float = MIX_SHARE,
                  most: float = MAX_REPEATS) -> list[float]:
     """Share ``share`` times all sizes out by weight, none above ``most`` times its size."""

@@ -25,6 +25,11 @@ def text_or_empty(col: str = "text") -> Column:
     return F.coalesce(F.col(col), F.lit(""))
 
 
+def word_count(col: str = "text") -> Column:
+    """Words of a text: runs of characters other than ASCII white space."""
+    return F.regexp_count(text_or_empty(col), F.lit(WORD)).cast("bigint")
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the id and the text, in the types that Arrow functions expect."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
