@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.tables import documents, id_and_text, staged
+from barflow.llm.words import text_slices
 
 SEQUENCE_TOKENS = 2_048
 END_OF_TEXT = 1
 # Pieces packed together; larger groups waste less room and take longer.
-GROUP_PIECES = 4_096
+GROUP_PIECES = 2_048
 # Encoded words that a Python worker keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 PIECE = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
          "ids binary")
@@ -112,7 +113,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE_TOKEN
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
-        for batch in batches:
+        for batch in text_slices(batches):
             rows: list[list] = [[] for _ in schema]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(text.as_py() or "") + end

@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes hashed at a time, and text bytes that callers should take at a time.
-BLOCK_BYTES = 1 << 21
-SLICE_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 20
+SLICE_BYTES = 1 << 22
 
 SPACES = b" \t\n\r\x0b\x0c"
 _BASE = 0x9E3779B97F4A7C15
