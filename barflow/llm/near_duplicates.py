@@ -184,42 +184,45 @@ def _within_suffix(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, pairs: DataFrame, docs: DataFrame,
                     members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs of nodes (a, b) that pass the suffix filter, and their nodes' whole sets."""
+    """The pairs of nodes (a, b) that pass the suffix filter, and their nodes' texts."""
     known = staged(spark, members.join(_nodes_of(pairs), "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
         F.max("profile").alias("profile")), "compared_nodes")
     near = staged(spark, _within_suffix(pairs, known), "compared_pairs")
     chosen = known.join(_nodes_of(near), "node", "left_semi").select("doc_id")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = shingle_sets(batch.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(set_hash, found), pa.int64()),
-                 pa.array([s.astype("<u8").tobytes() for s in found], pa.binary())], ["node", "shingles"])
+            nodes = pa.array(map(set_hash, shingle_sets(batch.column("text"))), pa.int64())
+            yield pa.RecordBatch.from_arrays([nodes, batch.column("text")], ["node", "text"])
 
-    # Rows that repeat a doc_id may bring a node's set more than once.
+    # Rows that repeat a doc_id may bring a node's text more than once.
     return near, staged(spark, rows_likely_with_ids(id_and_text(docs), chosen)
-                        .mapInArrow(sets, "node bigint, shingles binary"), "compared_sets")
+                        .mapInArrow(texts, "node bigint, text string"), "compared_texts")
+
 
+def verified_links(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs of nodes (a, b) whose whole sets reach the similarity.
 
-def verified_links(spark: SparkSession, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs of nodes (a, b) whose whole sets reach the similarity."""
+    Texts travel instead of sets: they take half the room.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "text_a"):
             linked = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = (np.frombuffer(s.as_buffer(), dtype="<u8") for s in (x, y))
+            for x, y in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b"))):
                 shared = len(x) + len(y) - len(np.union1d(x, y))
                 linked.append(UNION * shared >= SHARED * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    both = (pairs.select("a", "b").join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b"))
+    pairs = pairs.select("a", "b")
+    needed = rows_likely_with_ids(texts, _nodes_of(pairs), "node")
+    both = (pairs.join(needed.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(needed.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b"))
     return staged(spark, both.mapInArrow(compare, "a bigint, b bigint").distinct(), "near_links")
 
 
-def joined_components(spark: SparkSession, links: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def joined_components(spark: SparkSession, links: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Components of the nodes, after every pair that could join two of them is compared.
 
     Every component is compared with one other first, by one pair, then by
@@ -237,7 +240,7 @@ def joined_components(spark: SparkSession, links: DataFrame, pairs: DataFrame, s
                        .withColumn("turn", F.row_number().over(between)).select("a", "b", "turn"), "open_pairs")
         if apart.isEmpty():
             return roots
-        links = links.unionByName(verified_links(spark, apart.where(F.col("turn") <= most), sets))
+        links = links.unionByName(verified_links(spark, apart.where(F.col("turn") <= most), texts))
         pairs = apart.where(F.col("turn") > most)
         most *= 16
 
@@ -281,8 +284,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
                       & (F.col("root_x") != F.col("root_y")) & may_link("x", "y"))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
             .join(hubs, ["a", "b"], "left_anti"))
-    pairs, sets = candidate_pairs(spark, staged(spark, rest, "open_pairs"), docs, members)
-    return _with_components(members, joined_components(spark, links, pairs, sets))
+    pairs, texts = candidate_pairs(spark, staged(spark, rest, "open_pairs"), docs, members)
+    return _with_components(members, joined_components(spark, links, pairs, texts))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:

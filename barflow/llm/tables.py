@@ -42,19 +42,19 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted_id")), "left_semi")
 
 
-def rows_likely_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """All documents whose doc_id is in ``ids``, and few others.
+def rows_likely_with_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """All rows whose id in ``column`` is in ``ids``, and few others.
 
     The ids are marked in a bitmap of ``ID_BITS`` bits, which is broadcast:
-    its size is fixed, and most other documents are dropped where they are
-    read instead of being shuffled.  An exact join is left to the caller.
+    its size is fixed, and most other rows are dropped where they are read
+    instead of being shuffled.  An exact join is left to the caller.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)).alias("place")
+    place = F.pmod(F.xxhash64(column), F.lit(ID_BITS)).alias("place")
     words = (ids.select(place).groupBy(F.expr("shiftright(place, 6)").alias("_word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 AS int)))").alias("_marks")))
-    marked = docs.select("*", place.alias("_place"))
+    marked = rows.select("*", place.alias("_place"))
     return (marked.join(F.broadcast(words), F.expr("shiftright(_place, 6)") == F.col("_word"))
-            .where("getbit(_marks, cast(_place & 63 AS int)) = 1").select(*docs.columns))
+            .where("getbit(_marks, cast(_place & 63 AS int)) = 1").select(*rows.columns))
 
 
 def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
