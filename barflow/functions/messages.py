@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.schemas import BAR_SCHEMA, PRICE_FIELDS
 
@@ -17,17 +18,33 @@ def payload_text(value: Column | str = "value") -> Column:
 def parse_bar(text: Column) -> Column:
     """Parse a payload into the six bar fields with the fixed schema.
 
-    A payload that is not one JSON object yields nulls in every field.  Key
-    names match case-sensitively and extra keys are ignored.  A number field
-    holding a quoted number or a boolean is null; bare or quoted NaN is NaN;
-    Infinity is infinity; a numeric date keeps its text.
+    A payload that is not one JSON object, or has text after it, yields
+    nulls in every field.  Key names match case-sensitively and extra keys
+    are ignored.  A number field holding a quoted number or a boolean is
+    null; bare or quoted NaN is NaN; Infinity is infinity; a numeric date
+    keeps its text, and a date that is a boolean, an object or an array is
+    null.
     """
-    return F.from_json(text, BAR_SCHEMA)
+    # As the only element of an array, so that whatever follows the object shows.
+    bars = F.array(F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(BAR_SCHEMA)))
+    single = F.filter(bars, lambda found: F.size(found) == 1)
+    return F.get(F.transform(single, lambda found: found[0].withField(
+        "date", F.when(_is_plain(found[0]["date"], text), found[0]["date"]))), F.lit(0))
+
+
+def _is_plain(date: Column, text: Column) -> Column:
+    """Whether a date's text was a string or a number in the payload."""
+    # Only texts that could be another kind of value are parsed a second time.
+    return (F.when(date.isin("true", "false"), F.from_json(text, "date boolean")["date"].isNull())
+            .when(date.startswith("{"), F.from_json(text, "date map<string,string>")["date"].isNull())
+            .when(date.startswith("["), F.from_json(text, "date array<string>")["date"].isNull())
+            .otherwise(F.lit(True)))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the payload is exactly one JSON object."""
-    return F.from_json(text, "map<string,string>").isNotNull()
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    return F.coalesce((F.size(found) == 1) & found[0].isNotNull(), F.lit(False))
 
 
 def is_complete(prefix: str = "") -> Column:

@@ -55,7 +55,7 @@ def quarantine_bad_messages(spark: SparkSession, root: str, out: str | None = No
 
 def duplicate_message_report(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: how often producers resent bars and how many copies disagree."""
-    return duplicate_report(kept_messages(records(spark, root), ["topic", "date", ]))
+    return duplicate_report(kept_messages(records(spark, root), ["topic"]))
 
 
 def clean_bars_from_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,17 @@ from barflow.operators.history import path_exists
 
 BAR_COLUMNS = ["symbol", "Datetime", "Open", "High", "Low", "Close", "Volume",
                "fetched_at", "download_id"]
-KEY = ["symbol", "Datetime", "download_id"]
+KEY = ["symbol", "month", "Datetime", "download_id"]
+# Declared, as Spark would read a symbol made of digits as a number.
+STORED = ("Datetime timestamp, Open double, High double, Low double, Close double, Volume bigint, "
+          "fetched_at timestamp, download_id bigint, symbol string, month string")
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """All download rows of the table; none before the first one is written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).parquet(path)
 
 
 def _month(col: str = "Datetime"):
@@ -27,7 +37,7 @@ def _month(col: str = "Datetime"):
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
     """The table's current bars: per (symbol, Datetime) the latest download."""
-    return latest_download(spark.read.parquet(path).select(*BAR_COLUMNS)).select(*BAR_COLUMNS)
+    return latest_download(_stored(spark, path).select(*BAR_COLUMNS)).select(*BAR_COLUMNS)
 
 
 def upsert_bars(spark: SparkSession, path: str, downloads: DataFrame) -> int:
@@ -36,13 +46,11 @@ def upsert_bars(spark: SparkSession, path: str, downloads: DataFrame) -> int:
     Returns the number of rows appended.  Merging the same downloads again,
     or in another order or grouping, gives the same table.
     """
-    incoming = downloads.select(*BAR_COLUMNS).distinct()
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*KEY)
-        incoming = incoming.join(stored, KEY, "left_anti")
+    incoming = downloads.select(*BAR_COLUMNS).distinct().withColumn("month", _month())
+    incoming = incoming.join(_stored(spark, path).select(*KEY), KEY, "left_anti")
     # One writer per (symbol, month) partition keeps the files few; a month
     # bounds what one writer takes even for the hottest instrument.
-    fresh = incoming.withColumn("month", _month()).repartition("symbol", "month").persist()
+    fresh = incoming.repartition("symbol", "month").persist()
     try:
         n = fresh.count()
         if n:

@@ -146,3 +146,13 @@ def test_scan_bars_with_given_end_and_period(spark):
       AND timezone('UTC', "Datetime") <= TIMESTAMP '2025-12-15 00:00:00'"""
     want = rows_of_duck(duck(root), sql)
     assert want and rows_of_spark(got) == want
+
+
+def test_bar_table_keeps_symbols_of_digits_and_starts_empty(spark, tmp_path):
+    path = str(tmp_path / "bars")
+    rows = spark.sql("SELECT '005930' AS symbol, timestamp'2025-01-01 05:00:00' AS Datetime, 1D AS Open, "
+                     "2D AS High, 1D AS Low, 2D AS Close, 5L AS Volume, "
+                     "timestamp'2025-01-02 00:00:00' AS fetched_at, 1L AS download_id")
+    assert upsert_bars(spark, path, rows.limit(0)) == 0 and read_bar_table(spark, path).count() == 0
+    assert upsert_bars(spark, path, rows) == 1 and upsert_bars(spark, path, rows) == 0
+    assert read_bar_table(spark, path).first().symbol == "005930"

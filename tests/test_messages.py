@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from barflow.functions.messages import is_json_object, parse_bar
 from barflow.operators.messages import (approx_distinct_bars, decode_messages, duplicate_report,
                                         drop_incomplete, kept_messages, latest_bars,
                                         quarantine_messages, sanity_violations)
@@ -87,7 +88,8 @@ def test_invalid_utf8_becomes_replacement_character(spark):
 def test_one_parse_in_the_plan(spark):
     recs = records(spark, [GOOD])
     plan = kept_messages(recs)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    # Once for every payload; the other three only for dates that may not be text.
+    assert plan.count("from_json") == 4
 
 
 def test_duplicates_latest_copy_and_conflicts(spark):
@@ -132,6 +134,20 @@ def test_date_text_compares_exactly(spark):
     base = GOOD
     variants = [base, base.replace("2024-01-01 00:00:00", "2024-01-01  00:00:00"),
                 base.replace("2024-01-01 00:00:00", "2024-01-01 00:00:00 ")]
-    kept = kept_messages(records(spark, variants + [base]), ["topic", "date"])
+    kept = kept_messages(records(spark, variants + [base]), ["topic"])
     rep = duplicate_report(kept).first()
     assert (rep.n_kept, rep.n_bars, rep.n_copies) == (4, 3, 1)
+
+
+def test_only_one_plain_object_with_a_text_date_is_a_bar(spark):
+    # Payloads made up for the test.
+    rest = '"open": 1, "high": 1, "low": 1, "close": 1, "volume": 1}'
+    good = '{"date": "true", ' + rest
+    payloads = [good, '{"date": true, ' + rest, '{"date": {"a": 1}, ' + rest, '{"date": [1], ' + rest,
+                good + " tail", good + good, good + "," + good]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, t string")
+    rows = df.select("i", parse_bar(F.col("t")).alias("b"), is_json_object(F.col("t")).alias("one")).collect()
+    rows = {r.i: r for r in rows}
+    assert rows[0].b.date == "true"
+    assert all(rows[i].b.date is None and rows[i].b.open == 1 and rows[i].one for i in (1, 2, 3))
+    assert all(rows[i].b is None and not rows[i].one for i in (4, 5, 6))

@@ -69,9 +69,9 @@ def test_save_load_round_trip_and_versions(spark, tmp_path):
     store = str(tmp_path / "store")
     p1 = save_model(fit.model, store, "run-x", 1)
     p2 = save_model(fit.model, store, "run-x", 2)
-    # Versions are immutable: saving one again fails and touches nothing.
-    with pytest.raises(Exception):
-        save_model(fit.model, store, "run-x", 1)
+    # Saving a version again takes a folder of its own and touches nothing.
+    again = save_model(fit.model, store, "run-x", 1)
+    assert again not in (p1, p2) and load_model(spark, again).kind == "gbt"
     assert os.path.isdir(p2) and p1.endswith("/models/run-x/1")
     loaded = load_model(spark, p1)
     assert loaded.kind == "gbt" and loaded.n_features == 4

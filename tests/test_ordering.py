@@ -47,7 +47,7 @@ def test_exact_median(spark):
     for n in (1, 2, 7, 1000, 5001):
         vals = [float(rnd.randint(0, 50)) if n > 100 else rnd.random() for _ in range(n)]
         df = spark.createDataFrame([(v,) for v in vals] + [(None,), (float("nan"),)], "x double")
-        assert exact_median(df, "x", accuracy=100) == statistics.median(vals)
+        assert exact_median(df, "x") == statistics.median(vals)
     assert exact_median(spark.createDataFrame([(None,)], "x double"), "x") is None
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators.history import append_history, scan_history
-from barflow.operators.models import save_model, version_path
+from barflow.operators.models import load_model, save_model, version_path
 from barflow.operators.regression import GBTParams, train_gbt
 from barflow.schemas import HISTORY_SCHEMA
 from barflow.streaming.retrain import store_paths, train_batch
@@ -75,3 +76,26 @@ def test_too_small_batch_writes_nothing(spark, tmp_path):
     tiny = bars(spark, 1)
     assert train_batch(spark, tiny, 5, root, "run-s", GBTParams(trees=2)) is None
     assert scan_history(spark, store_paths(root, "run-s")["history"]).count() == 0
+
+
+def test_half_written_model_does_not_block_the_stream(spark, tmp_path):
+    root = str(tmp_path)
+    batch = bars(spark, 120)
+    # What a crash during the save leaves behind: a folder without a usable model.
+    (tmp_path / "models/run-h/0/metadata").mkdir(parents=True)
+    rec = train_batch(spark, batch, 0, root, "run-h", GBTParams(trees=2))
+    assert rec["model_path"] != version_path(root, "run-h", 0)
+    assert load_model(spark, rec["model_path"]) is not None
+    assert train_batch(spark, batch, 0, root, "run-h", GBTParams(trees=2)) is None
+    assert scan_history(spark, store_paths(root, "run-h")["history"]).count() == 1
+
+
+def test_scoring_starts_with_the_newest_version_that_loads(spark, tmp_path):
+    root = str(tmp_path)
+    train_batch(spark, bars(spark, 120), 0, root, "run-f", GBTParams(trees=2))
+    train_batch(spark, bars(spark, 120), 1, root, "run-f", GBTParams(trees=2))
+    # Made-up damage: the newest version loses its metadata.
+    newest = version_path(root, "run-f", 1)
+    os.rename(f"{newest}/metadata", f"{newest}/lost")
+    path, _ = ModelTracker(spark, store_paths(root, "run-f")["history"], None).refresh()
+    assert path == version_path(root, "run-f", 0)
