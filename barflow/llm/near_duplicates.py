@@ -18,6 +18,7 @@ at least 0.75.  Documents with equal sets are one node.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -165,26 +166,28 @@ def _within_suffix(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     The counts' differences add up to at most the number of shingles that
     only one set has, and linked sets have few of those.
     """
+    kept = pairs.columns
+
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8)
                     .reshape(-1, CLASSES).astype(np.int16) for c in ("profile_a", "profile_b"))
             sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
             apart = np.abs(a - b).sum(axis=1, dtype=np.int64)
-            yield batch.select(["a", "b"]).filter(pa.array(apart <= sizes - 2 * least_overlap(sizes)))
+            yield batch.select(kept).filter(pa.array(apart <= sizes - 2 * least_overlap(sizes)))
 
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"),
                             F.col("profile").alias(f"profile_{name}"))
 
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", "size_a", "size_b", "profile_a", "profile_b")
-            .mapInArrow(near, "a bigint, b bigint"))
+            .select(*kept, "size_a", "size_b", "profile_a", "profile_b")
+            .mapInArrow(near, ", ".join(f"{c} bigint" for c in kept)))
 
 
 def candidate_pairs(spark: SparkSession, pairs: DataFrame, docs: DataFrame,
                     members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs of nodes (a, b) that pass the suffix filter, and their nodes' texts."""
+    """The rows of ``pairs``, nodes a and b, that pass the suffix filter, and their nodes' texts."""
     known = staged(spark, members.join(_nodes_of(pairs), "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
         F.max("profile").alias("profile")), "compared_nodes")
@@ -222,27 +225,41 @@ def verified_links(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> D
     return staged(spark, both.mapInArrow(compare, "a bigint, b bigint").distinct(), "near_links")
 
 
-def joined_components(spark: SparkSession, links: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components of the nodes, after every pair that could join two of them is compared.
+def remaining_links(spark: SparkSession, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links among ``pairs`` (a, b, root_a, root_b) that their components need.
 
     Every component is compared with one other first, by one pair, then by
     ever more of the pairs between components that are still apart; pairs
     inside one component can't change anything and are dropped.
     """
-    most = 1
+    found, most = [], 1
+    between = Window.partitionBy(F.greatest("root_a", "root_b")).orderBy(F.least("root_a", "root_b"), "a", "b")
     while True:
-        roots = staged(spark, connected_components(spark, links), "component_roots")
-        x = roots.select(F.col("node").alias("a"), F.col("root").alias("root_a"))
-        y = roots.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
-        root_a, root_b = F.coalesce("root_a", "a"), F.coalesce("root_b", "b")
-        between = Window.partitionBy(F.greatest(root_a, root_b)).orderBy(F.least(root_a, root_b), "a", "b")
-        apart = staged(spark, pairs.join(x, "a", "left").join(y, "b", "left").where(root_a != root_b)
-                       .withColumn("turn", F.row_number().over(between)).select("a", "b", "turn"), "open_pairs")
+        apart = staged(spark, pairs.where("root_a != root_b").withColumn("turn", F.row_number().over(between)),
+                       "open_pairs")
         if apart.isEmpty():
-            return roots
-        links = links.unionByName(verified_links(spark, apart.where(F.col("turn") <= most), texts))
-        pairs = apart.where(F.col("turn") > most)
-        most *= 16
+            return reduce(DataFrame.unionByName, found, apart.select("a", "b"))
+        now, pairs = apart.where(F.col("turn") <= most), apart.where(F.col("turn") > most).drop("turn")
+        found.append(verified_links(spark, now, texts))
+        pairs = _with_joined_roots(spark, pairs, now.join(found[-1], ["a", "b"], "left_semi"))
+        most *= 64
+
+
+def _with_joined_roots(spark: SparkSession, pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """``pairs`` with one root for most of the components that the ``linked`` pairs join.
+
+    Every root follows its smallest neighbour, and that one's, so equal
+    roots are connected; roots further apart stay apart until later.
+    """
+    ends = linked.select(F.col("root_a").alias("root"), F.col("root_b").alias("near"))
+    ends = ends.unionByName(ends.select(F.col("near").alias("root"), F.col("root").alias("near")))
+    step = ends.groupBy("root").agg(F.least("root", F.min("near")).alias("near"))
+    onward = step.select(F.col("root").alias("near"), F.col("near").alias("further"))
+    joined = staged(spark, step.join(onward, "near").select("root", "further"), "joined_roots")
+    for side in ("root_a", "root_b"):
+        pairs = (pairs.join(joined.withColumnRenamed("root", side), side, "left")
+                 .withColumn(side, F.coalesce("further", side)).drop("further"))
+    return pairs
 
 
 def _nodes_of(pairs: DataFrame) -> DataFrame:
@@ -268,7 +285,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
                   .select(F.least("entry.node", "hub.node").alias("a"),
                           F.greatest("entry.node", "hub.node").alias("b")).distinct(), "hub_pairs")
     links = verified_links(spark, *candidate_pairs(spark, hubs, docs, members))
-    roots = connected_components(spark, links)
+    # Two rounds place nearly all nodes; what they leave apart is only compared more often.
+    star = connected_components(spark, links, rounds=2)
+    roots = star.groupBy("node").agg(F.min("root").alias("root"))
     # Only shingles that still stand in more than one component can add a link between components.
     split = (shared.select("shingle", F.col("entry.node").alias("node")).join(roots, "node", "left")
              .groupBy("shingle").agg(F.min(F.coalesce("root", "node")).alias("low"),
@@ -278,14 +297,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
                      .select("shingle", "entry", F.col("entry.node").alias("node")).distinct()
                      .join(roots, "node", "left")
                      .select("shingle", "entry", F.coalesce("root", "node").alias("root")), "open_shingles")
-    left = entries.select("shingle", F.col("root").alias("root_x"), F.col("entry").alias("x"))
-    right = entries.select("shingle", F.col("root").alias("root_y"), F.col("entry").alias("y"))
+    left = entries.select("shingle", F.col("root").alias("root_a"), F.col("entry").alias("x"))
+    right = entries.select("shingle", F.col("root").alias("root_b"), F.col("entry").alias("y"))
     rest = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("x.node") < F.col("y.node"))
-                      & (F.col("root_x") != F.col("root_y")) & may_link("x", "y"))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+                      & (F.col("root_a") != F.col("root_b")) & may_link("x", "y"))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), "root_a", "root_b").distinct()
             .join(hubs, ["a", "b"], "left_anti"))
     pairs, texts = candidate_pairs(spark, staged(spark, rest, "open_pairs"), docs, members)
-    return _with_components(members, joined_components(spark, links, pairs, texts))
+    links = star.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
+        remaining_links(spark, pairs, texts))
+    return _with_components(members, connected_components(spark, links))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
