@@ -34,8 +34,8 @@ SHINGLE_WORDS = 5
 SHARED, UNION = 75, 100
 # Counters of the shingle frequencies; shingles far above a counter's average are frequent.
 FREQUENCY_BUCKETS = 65_536
-# Classes of shingles by their first eight bits, for the suffix filter.
-CLASSES = 256
+# Classes of shingles in the suffix filter; larger sets have more shingles per class.
+MOST_CLASSES = 1 << 15
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -64,9 +64,27 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def set_profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of ``CLASSES`` classes, 255 at most."""
-    classes = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=CLASSES)
-    return np.minimum(classes, 255).astype(np.uint8).tobytes()
+    """Bits that tell whether an odd number of shingles falls into each class.
+
+    There are about four classes per shingle, a power of two, and at most ``MOST_CLASSES``.
+    """
+    classes = min(MOST_CLASSES, max(64, 1 << (4 * len(shingles)).bit_length()))
+    counts = np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def profile_distances(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Per pair of profiles the classes that differ: at most the shingles that only one set has."""
+    apart = np.zeros(len(a), dtype=np.int64)
+    widths = np.array([(len(x), len(y)) for x, y in zip(a, b)], dtype=np.int64).reshape(-1, 2)
+    for shape in np.unique(widths, axis=0):
+        rows = np.flatnonzero((widths == shape).all(axis=1))
+        x, y = (np.frombuffer(b"".join(side[i] for i in rows), dtype=np.uint8).reshape(len(rows), -1)
+                for side in (a, b))
+        # Classes of the finer profile that are one class of the other are added up.
+        x, y = (np.bitwise_xor.reduce(p.reshape(len(rows), -1, shape.min()), axis=1) for p in (x, y))
+        apart[rows] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+    return apart
 
 
 def least_overlap(sizes):
@@ -161,19 +179,17 @@ def may_link(a: str, b: str) -> Column:
 
 
 def _within_suffix(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs whose sets, counted in ``CLASSES`` classes, are not already too far apart.
+    """The pairs whose profiles are not already too far apart.
 
-    The counts' differences add up to at most the number of shingles that
-    only one set has, and linked sets have few of those.
+    Linked sets have few shingles that only one of them has, and every class
+    in which their profiles differ has one.
     """
     kept = pairs.columns
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8)
-                    .reshape(-1, CLASSES).astype(np.int16) for c in ("profile_a", "profile_b"))
             sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            apart = np.abs(a - b).sum(axis=1, dtype=np.int64)
+            apart = profile_distances(batch.column("profile_a").to_pylist(), batch.column("profile_b").to_pylist())
             yield batch.select(kept).filter(pa.array(apart <= sizes - 2 * least_overlap(sizes)))
 
     def side(name: str) -> DataFrame:
@@ -242,7 +258,7 @@ def remaining_links(spark: SparkSession, pairs: DataFrame, texts: DataFrame) ->
         now, pairs = apart.where(F.col("turn") <= most), apart.where(F.col("turn") > most).drop("turn")
         found.append(verified_links(spark, now, texts))
         pairs = _with_joined_roots(spark, pairs, now.join(found[-1], ["a", "b"], "left_semi"))
-        most *= 64
+        most *= 16
 
 
 def _with_joined_roots(spark: SparkSession, pairs: DataFrame, linked: DataFrame) -> DataFrame:
