@@ -166,3 +166,13 @@ def test_words_hash_alike_in_any_text():
     hashes, bounds = word_hashes(pa.array(["a b\tc", None, "é c  A b"]), fold_case=True)
     assert bounds.tolist() == [0, 3, 3, 7]
     assert hashes[2] == hashes[4] and hashes[0] == hashes[5] and len(set(hashes.tolist())) == 4
+
+
+def test_profiles_never_overstate_how_far_sets_are_apart():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 900, 30_000):
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.append(a[size // 5:], rng.integers(0, 1 << 63, size // 2, dtype=np.uint64)))
+        profiles = [near_duplicates.set_profile(x) for x in (a, b)]
+        far, same = near_duplicates.profile_distances(profiles, [profiles[1], profiles[1]])
+        assert same == 0 and far <= len(np.setxor1d(a, b))
