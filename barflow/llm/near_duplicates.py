@@ -8,15 +8,17 @@ at least 0.75.  Documents with equal sets are one node.
   each.  Only these prefixes are shuffled.
 - Length, positional and suffix filters drop pairs that share a prefix
   shingle but cannot reach the similarity.
-- Every node is first compared with the smallest node of each of its prefix
-  shingles.  What that links needs no further pairs among itself, so a large
-  group of near copies costs one comparison per copy.  Pairs left over
+- Every node is first compared with one node of its size, and one of the next
+  smaller size, for each of its prefix shingles.  What that links needs no
+  further pairs among itself, so a large group of near copies costs few
+  comparisons per copy.  Pairs left over
   between different components are then compared, each at most once, until
   none is left that could join two components.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -33,7 +35,7 @@ SHINGLE_WORDS = 5
 # Similarity as a ratio of whole numbers, so that the limit itself is exact.
 SHARED, UNION = 75, 100
 # Counters of the shingle frequencies; shingles far above a counter's average are frequent.
-FREQUENCY_BUCKETS = 65_536
+FREQUENCY_BUCKETS = 1 << 20
 # Classes of shingles in the suffix filter; larger sets have more shingles per class.
 MOST_CLASSES = 1 << 15
 
@@ -123,20 +125,27 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def frequency_levels(counted: DataFrame) -> np.ndarray:
     """Per counter, how far above the average its shingles are: 0 to 255 in eighths of a doubling."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64)
+    def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64)
         for batch in batches:
             for part in batch.column(0):
-                total += np.frombuffer(part.as_py(), dtype="<i8")
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype("<i8").tobytes()], pa.binary())],
+                counts += np.frombuffer(part.as_buffer(), dtype="<i8")
+        return counts
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([total(batches).astype("<i8").tobytes()], pa.binary())],
                                          ["frequencies"])
 
-    # Summed per task first, so the driver receives one small table per partition of the counts.
-    total = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64)
-    for row in counted.coalesce(8).mapInArrow(add, "frequencies binary").toLocalIterator():
-        total += np.frombuffer(row["frequencies"], dtype="<i8")
-    above = np.log2(np.maximum(total, 1) / max(1.0, total.mean()))
-    return np.clip(np.floor(8 * above), 0, 255).astype(np.uint8)
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = total(batches)
+        above = np.log2(np.maximum(counts, 1) / max(1.0, counts.mean()))
+        levels = np.clip(np.floor(8 * above), 0, 255).astype(np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([levels.tobytes()], pa.binary())], ["levels"])
+
+    # A few tasks add up the counts, one rates the sums, and the driver receives a byte per counter.
+    rated = (counted.coalesce(8).mapInArrow(add, "frequencies binary")
+             .repartition(1).mapInArrow(rate, "levels binary"))
+    return np.frombuffer(rated.first()["levels"], dtype=np.uint8)
 
 
 def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -290,16 +299,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     component unless all its documents have none.
     """
     members, frequencies = describe_sets(docs)
-    entry = F.struct("size", "node", "place")
     same = Window.partitionBy("shingle")
+    by_size = same.orderBy("band")
     shared = staged(spark, (
         prefixes(docs, frequency_levels(frequencies))
-        .withColumns({"entry": entry, "hub": F.min(entry).over(same), "last": F.max("node").over(same),
-                      "first": F.min("node").over(same)})
-        .where("first != last").select("shingle", "entry", "hub")), "shared_shingles")
-    hubs = staged(spark, shared.where((F.col("entry.node") != F.col("hub.node")) & may_link("entry", "hub"))
-                  .select(F.least("entry.node", "hub.node").alias("a"),
-                          F.greatest("entry.node", "hub.node").alias("b")).distinct(), "hub_pairs")
+        # Sets that can link are in the same band of sizes or in neighbouring ones.
+        .withColumns({"entry": F.struct("node", "size", "place"),
+                      "band": F.floor(F.log("size") / math.log(UNION / SHARED)).cast("int")})
+        .withColumns({"hub": F.min("entry").over(by_size.rangeBetween(0, 0)),
+                      "below": F.min("entry").over(by_size.rangeBetween(-1, -1)),
+                      "last": F.max("node").over(same), "first": F.min("node").over(same)})
+        .where("first != last")
+        .select("shingle", "entry", *[F.when(may_link("entry", hub), F.col(f"{hub}.node")).alias(hub)
+                                      for hub in ("hub", "below")])), "shared_shingles")
+    hubs = staged(spark, shared.select(F.col("entry.node").alias("node"), F.explode(F.array("hub", "below")).alias("hub"))
+                  .where("node != hub")
+                  .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(),
+                  "hub_pairs")
     links = verified_links(spark, *candidate_pairs(spark, hubs, docs, members))
     # Two rounds place nearly all nodes; what they leave apart is only compared more often.
     star = connected_components(spark, links, rounds=2)
