@@ -7,7 +7,8 @@ at least 0.75.  Documents with equal sets are one node.
   frequent, and two linked nodes must share one among the first quarter of
   each.  Only these prefixes are shuffled.
 - Length, positional and suffix filters drop pairs that share a prefix
-  shingle but cannot reach the similarity.
+  shingle but cannot reach the similarity, and so does the number of prefix
+  shingles that they share.
 - Every node is first compared with one node of its size, and one of the next
   smaller size, for each of its prefix shingles.  What that links needs no
   further pairs among itself, so a large group of near copies costs few
@@ -187,6 +188,17 @@ def may_link(a: str, b: str) -> Column:
     return length & position
 
 
+def least_shared_prefix(a: str, b: str) -> Column:
+    """How many prefix shingles two nodes must share to link.
+
+    Up to the end of the prefix that ends first, all shared shingles are in
+    both prefixes; beyond it, the set has only its remaining shingles to share.
+    """
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    needed = F.ceil(SHARED * (size_a + size_b) / (SHARED + UNION))
+    return needed - F.ceil(SHARED * F.greatest(size_a, size_b) / UNION) + 1
+
+
 def _within_suffix(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs whose profiles are not already too far apart.
 
@@ -333,7 +345,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     right = entries.select("shingle", F.col("root").alias("root_b"), F.col("entry").alias("y"))
     rest = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("x.node") < F.col("y.node"))
                       & (F.col("root_a") != F.col("root_b")) & may_link("x", "y"))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), "root_a", "root_b").distinct()
+            .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+            .agg(F.min("root_a").alias("root_a"), F.min("root_b").alias("root_b"),
+                 F.count("*").alias("shared"), F.min(least_shared_prefix("x", "y")).alias("needed"))
+            .where("shared >= needed").drop("shared", "needed")
             .join(hubs, ["a", "b"], "left_anti"))
     pairs, texts = candidate_pairs(spark, staged(spark, rest, "open_pairs"), docs, members)
     links = star.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(
