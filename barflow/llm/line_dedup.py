@@ -1,15 +1,11 @@
 """Removing passages that repeat, within a document or across documents.
 
-A line ends at a line break, at the end of a sentence, and after about one
-in ``BREAK_WORDS`` different words, so that text without full stops has lines
-too.  Its hash covers
-its first ``LINE_WORDS`` words, running on into the lines that follow, so
-that short common lines alone match nothing.  Winnowing keeps the smallest
-hash of every ``WINDOW_LINES`` neighbouring lines as a fingerprint: a passage
-with that many whole lines has one wherever it stands.  A document is then compared with
-the first document of each of its fingerprints.  Matches grow both ways
-word by word, and runs of ``PASSAGE_WORDS`` words or more are removed from
-the later document.
+A line of ``LINE_WORDS`` words starts at every word.  Winnowing keeps, of the
+lines inside every ``PASSAGE_WORDS`` neighbouring words, the one with the
+smallest hash as a fingerprint, so equal passages share one wherever they
+stand.  A document is then compared with the first document of each of its
+fingerprints.  Matches grow both ways word by word, and runs of
+``PASSAGE_WORDS`` words or more are removed from the later document.
 """
 
 from __future__ import annotations
@@ -25,52 +21,38 @@ from barflow.llm.tables import documents, id_and_text, rows_likely_with_ids, sta
 from barflow.llm.words import placed_words, text_bytes, text_slices, window_hashes, word_hashes
 
 LINE_WORDS = 16
-BREAK_WORDS = 24
-WINDOW_LINES = 3
 PASSAGE_WORDS = 50
 
 
-def line_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lines of all texts in order, and the text of each."""
-    data, offsets = text_bytes(texts)
-    hashes, begins, ends = placed_words(data, offsets)
-    bounds = np.searchsorted(begins, offsets)
-    windows, first = window_hashes(hashes, bounds, LINE_WORDS)
-    starts = np.zeros(len(hashes) + 1, dtype=bool)
-    starts[bounds] = True
-    # The byte before the last gap, or the gap itself, ends a line.
-    starts[1:-1] |= np.isin(data[ends[:-1] - 1], list(b".!?")) | (data[np.minimum(ends[:-1], len(data) - 1)] == 10)
-    starts[1:-1] |= hashes[:-1] % np.uint64(BREAK_WORDS) == 0
-    lines = starts[first]
-    return windows[lines], np.searchsorted(bounds, first[lines], side="right") - 1
-
-
-def window_minima(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Which lines have the smallest hash of some ``WINDOW_LINES`` neighbouring lines of their text.
+def smallest_lines(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every passage of the texts: its first word, and the hash and first word of its smallest line.
 
-    All lines of a text that has fewer are one window.
+    Of equal lines the first counts.  Texts are given by the hashes and bounds of their words.
     """
-    chosen = np.zeros(len(hashes), dtype=bool)
-    first = np.searchsorted(text, text)
-    last = np.searchsorted(text, text, side="right") - 1
-    at = np.arange(len(hashes))
-    starts = at[(at + WINDOW_LINES - 1 <= last) | (at == first)]
-    best = starts.copy()
-    for i in range(1, WINDOW_LINES):
-        other = np.minimum(starts + i, last[starts])
-        best = np.where(hashes[other] < hashes[best], other, best)
-    chosen[best] = True
-    return chosen
+    lines, first = window_hashes(hashes, bounds, LINE_WORDS)
+    n = PASSAGE_WORDS - LINE_WORDS + 1
+    best, width = np.arange(len(lines)), 1
+    while width < n:
+        step = min(width, n - width)
+        left, right = best[:max(0, len(best) - step)], best[step:]
+        best = np.where(lines[right] < lines[left], right, left)
+        width += step
+    # Lines of one text start at neighbouring words.
+    whole = np.flatnonzero(first[n - 1:] - first[:max(0, len(first) - n + 1)] == n - 1)
+    best = best[whole]
+    return first[whole], lines[best], first[best]
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
     """Distinct fingerprints per document, and whether it has one more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            hashes, text = line_hashes(batch.column("text"))
-            chosen = window_minima(hashes, text)
-            order = np.lexsort((hashes[chosen], text[chosen]))
-            hashes, text = hashes[chosen][order], text[chosen][order]
+            words, bounds = word_hashes(batch.column("text"))
+            _, hashes, places = smallest_lines(words, bounds)
+            places, one = np.unique(places, return_index=True)
+            hashes, text = hashes[one], np.searchsorted(bounds, places, side="right") - 1
+            order = np.lexsort((hashes, text))
+            hashes, text = hashes[order], text[order]
             new = np.ones(len(hashes), dtype=bool)
             new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
             times = np.diff(np.append(np.flatnonzero(new), len(new)))

@@ -119,6 +119,16 @@ def test_repeated_passage_goes_from_the_later_document(spark, docs):
     assert rows[9].n_removed == 70 and rows[9].text == "Quite another start. With more words after it."
 
 
+def test_shortest_passages_without_sentence_ends_are_found(spark):
+    texts = []
+    for i in range(60):
+        passage = " ".join(f"p{i}x{k}" for k in range(50))
+        texts += [f"{side}{i} {passage} {i}{side}" for side in ("left", "right")]
+    rows = line_dedup.drop_repeated_passages(
+        spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.n_removed for r in sorted(rows)] == [0, 50] * 60
+
+
 def test_licences(spark, docs):
     rows = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     found = rows[13]
