@@ -4,8 +4,8 @@ A line of ``LINE_WORDS`` words starts at every word.  Winnowing keeps, of the
 lines inside every ``PASSAGE_WORDS`` neighbouring words, the one with the
 smallest hash as a fingerprint, so equal passages share one wherever they
 stand.  A document is then compared with the first document of each of its
-fingerprints.  Matches grow both ways word by word, and runs of
-``PASSAGE_WORDS`` words or more are removed from the later document.
+fingerprints, and continuous matches of ``PASSAGE_WORDS`` words or more are
+removed from the later document.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def _runs(covered: np.ndarray) -> list[tuple[int, int]]:
 def repeated_runs(text: str, earlier: str | None) -> list[tuple[int, int]]:
     """Passages of ``text`` that stand in ``earlier`` too, or, without it, earlier in ``text``."""
     hashes, bounds = word_hashes(pa.array([text, earlier or ""]))
-    windows, first = window_hashes(hashes, bounds, LINE_WORDS)
+    windows, first = window_hashes(hashes, bounds, PASSAGE_WORDS)
     own = first < bounds[1]
     if earlier is None:
         _, firsts = np.unique(windows[own], return_index=True)
@@ -82,7 +82,7 @@ def repeated_runs(text: str, earlier: str | None) -> list[tuple[int, int]]:
     else:
         repeated = np.isin(windows[own], windows[~own])
     covered = np.zeros(bounds[1], dtype=bool)
-    for i in range(LINE_WORDS):
+    for i in range(PASSAGE_WORDS):
         covered[first[own][repeated] + i] = True
     return _runs(covered)
 

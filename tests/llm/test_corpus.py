@@ -129,6 +129,14 @@ def test_shortest_passages_without_sentence_ends_are_found(spark):
     assert [r.n_removed for r in sorted(rows)] == [0, 50] * 60
 
 
+def test_short_sentences_in_another_order_stay(spark):
+    parts = [" ".join(f"s{i}x{k}" for k in range(16)) for i in range(4)]
+    texts = [" apart ".join(parts), " ".join(reversed(parts))]
+    rows = line_dedup.drop_repeated_passages(
+        spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.text for r in sorted(rows)] == texts
+
+
 def test_licences(spark, docs):
     rows = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     found = rows[13]
