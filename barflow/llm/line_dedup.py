@@ -1,167 +1,184 @@
 """Removing passages that repeat, within a document or across documents.
 
-A line of ``LINE_WORDS`` words starts at every word.  Winnowing keeps, of the
-lines inside every ``PASSAGE_WORDS`` neighbouring words, the one with the
-smallest hash as a fingerprint, so equal passages share one wherever they
-stand.  A document is then compared with the first document of each of its
-fingerprints, and continuous matches of ``PASSAGE_WORDS`` words or more are
-removed from the later document.
+A passage is any run of ``PASSAGE_WORDS`` words.  Its fingerprint is the
+smallest hash of the lines of ``LINE_WORDS`` words in it, so equal passages
+have equal fingerprints wherever they stand, and neighbouring ones mostly
+share theirs: such a stretch of passages is one row.  Where a fingerprint
+always comes with the same stretch, the first document keeps it and the
+others repeat all of it.  Where stretches differ, as at the ends of repeated
+text, their passages are compared one by one.  All comparisons are of equal
+hashes, so every passage finds the first document that has it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.tables import documents, id_and_text, rows_likely_with_ids, staged
-from barflow.llm.words import placed_words, text_bytes, text_slices, window_hashes, word_hashes
+from barflow.llm.words import mixed, placed_words, text_bytes, text_slices, window_hashes, word_hashes
 
 LINE_WORDS = 16
 PASSAGE_WORDS = 50
-
-
-def smallest_lines(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every passage of the texts: its first word, and the hash and first word of its smallest line.
-
-    Of equal lines the first counts.  Texts are given by the hashes and bounds of their words.
-    """
-    lines, first = window_hashes(hashes, bounds, LINE_WORDS)
-    n = PASSAGE_WORDS - LINE_WORDS + 1
-    best, width = np.arange(len(lines)), 1
-    while width < n:
-        step = min(width, n - width)
-        left, right = best[:max(0, len(best) - step)], best[step:]
-        best = np.where(lines[right] < lines[left], right, left)
+# Lines in a passage, and the most passages in a stretch.
+LINES = PASSAGE_WORDS - LINE_WORDS + 1
+# Lines that cover a passage together.
+COVER = (*range(0, LINES, LINE_WORDS), LINES - 1)
+_FACTORS = mixed(np.arange(1, len(COVER) + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+class Passages(NamedTuple):
+    """All passages of some texts in order, and the stretches they form."""
+
+    starts: np.ndarray  # first word of each passage
+    hashes: np.ndarray
+    begins: np.ndarray  # first passage of each stretch, and the end of the last
+    fingerprints: np.ndarray
+    stretches: np.ndarray  # hash of each stretch
+
+
+def find_passages(words: np.ndarray, bounds: np.ndarray) -> Passages:
+    """The passages of texts given by the hashes and bounds of their words."""
+    lines, first = window_hashes(words, bounds, LINE_WORDS)
+    smallest, width = lines, 1
+    while width < LINES:
+        step = min(width, LINES - width)
+        smallest = np.minimum(smallest[:max(0, len(smallest) - step)], smallest[step:])
         width += step
+    n = max(0, len(lines) - LINES + 1)
     # Lines of one text start at neighbouring words.
-    whole = np.flatnonzero(first[n - 1:] - first[:max(0, len(first) - n + 1)] == n - 1)
-    best = best[whole]
-    return first[whole], lines[best], first[best]
-
-
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """Distinct fingerprints per document, and whether it has one more than once."""
+    whole = np.flatnonzero(first[LINES - 1:] - first[:n] == LINES - 1)
+    total = np.zeros(n, dtype=np.uint64)
+    for at, factor in zip(COVER, _FACTORS):
+        total += lines[at:at + n] * factor
+    starts, hashes, smallest = first[whole], mixed(total[whole]), smallest[whole]
+    new = np.ones(len(whole), dtype=bool)
+    new[1:] = (smallest[1:] != smallest[:-1]) | (starts[1:] != starts[:-1] + 1)
+    new |= (np.arange(len(new)) - np.flatnonzero(new)[np.cumsum(new) - 1]) % LINES == 0
+    begins = np.append(np.flatnonzero(new), len(new))
+    # The first and the last passage cover a stretch together.
+    stretches = mixed(hashes[begins[:-1]] * _FACTORS[0] + hashes[begins[1:] - 1] * _FACTORS[1]
+                      + np.diff(begins).astype(np.uint64))
+    return Passages(starts, hashes, begins, smallest[begins[:-1]], stretches)
+
+
+def stretches(docs: DataFrame, with_passages: bool = False) -> DataFrame:
+    """Distinct stretches per document with their fingerprints and, if asked for, their passages."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words, bounds = word_hashes(batch.column("text"))
-            _, hashes, places = smallest_lines(words, bounds)
-            places, one = np.unique(places, return_index=True)
-            hashes, text = hashes[one], np.searchsorted(bounds, places, side="right") - 1
-            order = np.lexsort((hashes, text))
-            hashes, text = hashes[order], text[order]
-            new = np.ones(len(hashes), dtype=bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-            times = np.diff(np.append(np.flatnonzero(new), len(new)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[new].astype(np.int64)), batch.column("doc_id").take(pa.array(text[new])),
-                 pa.array(times > 1)], ["fingerprint", "doc_id", "again"])
+            found = find_passages(words, bounds)
+            text = np.searchsorted(bounds, found.starts[found.begins[:-1]], side="right") - 1
+            order = np.lexsort((found.stretches, text))
+            new = np.ones(len(order), dtype=bool)
+            new[1:] = (np.diff(found.stretches[order]) != 0) | (np.diff(text[order]) != 0)
+            one = order[new]
+            columns = {"doc_id": batch.column("doc_id").take(pa.array(text[one])),
+                       "fingerprint": pa.array(found.fingerprints[one].view(np.int64)),
+                       "stretch": pa.array(found.stretches[one].view(np.int64))}
+            if with_passages:
+                columns["passages"] = pa.ListArray.from_arrays(
+                    pa.array(found.begins.astype(np.int32)), pa.array(found.hashes.view(np.int64))).take(pa.array(one))
+            yield pa.RecordBatch.from_pydict(columns)
 
     return id_and_text(docs).where("doc_id IS NOT NULL").mapInArrow(
-        run, "fingerprint bigint, doc_id bigint, again boolean")
-
-
-def _runs(covered: np.ndarray) -> list[tuple[int, int]]:
-    """Runs of at least a passage's words that are covered, as first word and end."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8)))
-    return [(int(a), int(b)) for a, b in edges.reshape(-1, 2) if b - a >= PASSAGE_WORDS]
-
-
-def repeated_runs(text: str, earlier: str | None) -> list[tuple[int, int]]:
-    """Passages of ``text`` that stand in ``earlier`` too, or, without it, earlier in ``text``."""
-    hashes, bounds = word_hashes(pa.array([text, earlier or ""]))
-    windows, first = window_hashes(hashes, bounds, PASSAGE_WORDS)
-    own = first < bounds[1]
-    if earlier is None:
-        _, firsts = np.unique(windows[own], return_index=True)
-        repeated = np.ones(int(own.sum()), dtype=bool)
-        repeated[firsts] = False
-    else:
-        repeated = np.isin(windows[own], windows[~own])
-    covered = np.zeros(bounds[1], dtype=bool)
-    for i in range(PASSAGE_WORDS):
-        covered[first[own][repeated] + i] = True
-    return _runs(covered)
-
-
-def joined_runs(runs: Column) -> Column:
-    """Sorted word ranges with those that overlap or touch made one."""
-    def add(done: Column, run: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        return (F.when(last["end"] >= run["start"],
-                       F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(F.struct(
-                           last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end")))))
-                .otherwise(F.concat(done, F.array(run))))
-    return F.aggregate(runs, F.array().cast("array<struct<start: bigint, end: bigint>>"), add)
-
-
-def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Per text with any: doc_id, text_hash and ``runs``, the word ranges that repeat earlier text."""
-    marks = staged(spark, fingerprints(docs), "fingerprints")
-    firsts = (marks.groupBy("fingerprint")
-              .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max("again").alias("any"))
-              .where("first_id != last_id OR any").select("fingerprint", "first_id"))
-    pairs = staged(spark, marks.join(firsts, "fingerprint")
-                   .select("doc_id", F.when(F.col("doc_id") != F.col("first_id"), F.col("first_id")).alias("first_id"),
-                           "again")
-                   .where("first_id IS NOT NULL OR again").select("doc_id", "first_id").distinct(), "passage_pairs")
-    needed = pairs.select("doc_id").union(pairs.select("first_id")).distinct()
-    texts = staged(spark, rows_likely_with_ids(id_and_text(docs), needed)
-                   .withColumn("text_hash", F.xxhash64("text")), "passage_texts")
-    both = (pairs.join(texts, "doc_id")
-            .join(texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("earlier")), "first_id", "left"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            runs = [repeated_runs(t or "", e) for t, e in
-                    zip(batch.column("text").to_pylist(), batch.column("earlier").to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"),
-                 pa.array([[{"start": a, "end": b} for a, b in r] for r in runs],
-                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                ["doc_id", "text_hash", "runs"])
-
-    found = both.select("doc_id", "text_hash", "text", "earlier").mapInArrow(
-        compare, "doc_id bigint, text_hash bigint, runs array<struct<start: bigint, end: bigint>>")
-    runs = F.array_sort(F.array_distinct(F.flatten(F.collect_list("runs"))))
-    return found.where(F.size("runs") > 0).groupBy("doc_id", "text_hash").agg(joined_runs(runs).alias("runs"))
+        run, "doc_id bigint, fingerprint bigint, stretch bigint" + ", passages array<bigint>" * with_passages)
+
+
+def in_earlier_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Per doc_id with any: ``hashes`` of its stretches and passages that a smaller doc_id has too."""
+    marks = staged(spark, stretches(docs), "stretches")
+    shared = staged(spark, marks.groupBy("fingerprint")
+                    .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
+                         (F.min("stretch") != F.max("stretch")).alias("varies"))
+                    .where("first_id != last_id").select("fingerprint", "first_id", "varies"), "shared_fingerprints")
+    same, varied = shared.where("NOT varies"), shared.where("varies")
+    whole = (rows_likely_with_ids(marks, same, "fingerprint").join(same, "fingerprint")
+             .where("doc_id > first_id").select("doc_id", F.col("stretch").alias("hash")))
+    texts = rows_likely_with_ids(id_and_text(docs), rows_likely_with_ids(marks, varied, "fingerprint"))
+    passages = staged(spark, rows_likely_with_ids(stretches(texts, with_passages=True), varied, "fingerprint")
+                      .select("doc_id", F.explode(F.array_distinct("passages")).alias("hash")), "passages")
+    firsts = (passages.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+              .where("first_id != last_id").select("hash", "first_id"))
+    single = passages.join(firsts, "hash").where("doc_id > first_id").select("doc_id", "hash")
+    return whole.union(single).groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))
+
+
+def repeated_passages(found: Passages, bounds: np.ndarray, earlier: pa.ListArray) -> np.ndarray:
+    """Which passages stand earlier in their text, or are among the text's hashes in ``earlier``."""
+    text = np.searchsorted(bounds, found.starts, side="right") - 1
+    _, firsts = np.unique(mixed(found.hashes + text.astype(np.uint64) * _FACTORS[0]), return_index=True)
+    repeated = np.ones(len(text), dtype=bool)
+    repeated[firsts] = False
+    ends, known = earlier.offsets.to_numpy(), earlier.values.to_numpy(zero_copy_only=False).view(np.uint64)
+    for i in np.flatnonzero(np.diff(ends)):
+        a, b = np.searchsorted(text, [i, i + 1])
+        c, d = np.searchsorted(found.begins[:-1], [a, b])
+        hashes = known[ends[i]:ends[i + 1]]
+        repeated[a:b] |= np.isin(found.hashes[a:b], hashes)
+        repeated[a:b] |= np.repeat(np.isin(found.stretches[c:d], hashes), np.diff(found.begins[c:d + 1]))
+    return repeated
+
+
+def _runs(starts: np.ndarray) -> list[tuple[int, int]]:
+    """Word ranges that the passages with these first words cover, as first word and end."""
+    if not len(starts):
+        return []
+    gaps = np.flatnonzero(np.diff(starts) > PASSAGE_WORDS)
+    return list(zip(starts[np.append(0, gaps + 1)].tolist(),
+                    (starts[np.append(gaps, len(starts) - 1)] + PASSAGE_WORDS).tolist()))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, its text without repeated passages, and how many words went.
+    """Per document: doc_id, its text without repeated passages, its words, how many went, and which.
 
     The document with the smallest doc_id keeps a passage; an exact copy of
-    another document loses all its text.  Rows that repeat a doc_id keep what
-    they share with each other, and rows without a doc_id are left as they
-    are.  A null text stays null.
+    another document loses all its text if it is as long as a passage.  Words
+    that repeat in a loop keep its first turn.  Rows that repeat a doc_id keep
+    what they share with each other, and rows without a doc_id are left as
+    they are.  A null text stays null.  ``runs`` are the word ranges that went.
     """
-    runs = staged(spark, repeated_passages(spark, docs), "repeated_passages")
+    earlier = staged(spark, in_earlier_documents(spark, docs), "repeated_passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             data, offsets = text_bytes(batch.column("text"))
-            _, begins, _ = placed_words(data, offsets)
+            words, begins, _ = placed_words(data, offsets)
             bounds = np.searchsorted(begins, offsets)
-            texts, removed = batch.column("text").to_pylist(), [0] * batch.num_rows
-            for i, ranges in enumerate(batch.column("runs").to_pylist()):
-                if not ranges or texts[i] is None:
-                    continue
+            found = find_passages(words, bounds)
+            starts = found.starts[repeated_passages(found, bounds, batch.column("hashes"))]
+            limits = np.searchsorted(starts, bounds)
+            texts, runs = batch.column("text").to_pylist(), [[] for _ in range(batch.num_rows)]
+            has_id = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero((np.diff(limits) > 0) & has_id):
+                runs[i] = _runs(starts[limits[i]:limits[i + 1]] - bounds[i])
                 kept, at = [], int(offsets[i])
                 places = np.append(begins[bounds[i]:bounds[i + 1]], offsets[i + 1])
-                for run in ranges:
-                    kept.append(data[at:int(places[run["start"]])].tobytes())
-                    at = int(places[run["end"]])
-                    removed[i] += run["end"] - run["start"]
+                for start, end in runs[i]:
+                    kept.append(data[at:int(places[start])].tobytes())
+                    at = int(places[end])
                 texts[i] = b"".join([*kept, data[at:offsets[i + 1]].tobytes()]).decode("utf-8", "replace")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(np.diff(bounds)),
-                 pa.array(removed, pa.int64())], ["doc_id", "text", "n_words", "n_removed"])
+                 pa.array([sum(b - a for a, b in r) for r in runs], pa.int64()),
+                 pa.array([[{"start": a, "end": b} for a, b in r] for r in runs],
+                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                ["doc_id", "text", "n_words", "n_removed", "runs"])
 
-    return (id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-            .join(runs, ["doc_id", "text_hash"], "left").mapInArrow(cut, "doc_id bigint, text string, n_words bigint, n_removed bigint"))
+    # Only documents that may have such passages are shuffled.
+    rows = id_and_text(docs)
+    none = F.array().cast("array<bigint>")
+    joined = (rows_likely_with_ids(rows, earlier).join(earlier, "doc_id", "left")
+              .select("doc_id", "text", F.coalesce("hashes", none).alias("hashes")))
+    others = rows_likely_with_ids(rows, earlier, others=True).withColumn("hashes", none)
+    return joined.union(others).mapInArrow(
+        cut, "doc_id bigint, text string, n_words bigint, n_removed bigint, "
+             "runs array<struct<start: bigint, end: bigint>>")
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -169,10 +186,4 @@ def document_passages(spark: SparkSession, root: str) -> DataFrame:
 
     ``runs`` is empty and ``n_removed`` 0 where nothing repeats.
     """
-    docs = id_and_text(documents(spark, root))
-    runs = F.coalesce("runs", F.array().cast("array<struct<start: bigint, end: bigint>>"))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
-            .join(repeated_passages(spark, docs), ["doc_id", "text_hash"], "left")
-            .select("doc_id", runs.alias("runs"),
-                    F.aggregate(runs, F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
-                    .alias("n_removed")))
+    return drop_repeated_passages(spark, documents(spark, root)).select("doc_id", "runs", "n_removed")

@@ -42,8 +42,9 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_wanted_id")), "left_semi")
 
 
-def rows_likely_with_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
-    """All rows whose id in ``column`` is in ``ids``, and few others.
+def rows_likely_with_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id",
+                         others: bool = False) -> DataFrame:
+    """All rows whose id in ``column`` is in ``ids``, and few others; or, with ``others``, the rest.
 
     The ids are marked in a bitmap of ``ID_BITS`` bits, which is broadcast:
     its size is fixed, and most other rows are dropped where they are read
@@ -53,6 +54,10 @@ def rows_likely_with_ids(rows: DataFrame, ids: DataFrame, column: str = "doc_id"
     words = (ids.select(place).groupBy(F.expr("shiftright(place, 6)").alias("_word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 AS int)))").alias("_marks")))
     marked = rows.select("*", place.alias("_place"))
+    if others:
+        return marked.join(F.broadcast(words), F.expr(
+            "shiftright(_place, 6) = _word AND getbit(_marks, cast(_place & 63 AS int)) = 1"),
+            "left_anti").select(*rows.columns)
     return (marked.join(F.broadcast(words), F.expr("shiftright(_place, 6)") == F.col("_word"))
             .where("getbit(_marks, cast(_place & 63 AS int)) = 1").select(*rows.columns))
 

@@ -137,6 +137,29 @@ def test_short_sentences_in_another_order_stay(spark):
     assert [r.text for r in sorted(rows)] == texts
 
 
+def test_every_passage_finds_the_first_document_that_has_it(spark):
+    # Made-up words with many short and long repeats, in texts and across them.
+    rng = np.random.default_rng(3)
+    parts = [[f"s{i}x{k}" for k in range(n)] for i, n in enumerate(rng.integers(5, 70, 40))]
+    texts = [[w for i in rng.integers(0, 40, rng.integers(1, 12)) for w in parts[i]] for _ in range(150)]
+    # The first text has one sentence of a passage; the last two share all of it, one of them twice.
+    passage = [f"q{k}" for k in range(52)]
+    texts += [passage[a:a + 16] + [f"r{a}"] for a in range(0, 37)]
+    texts += [["b", *passage, "c"], ["d", *passage, "e", *passage, "f"], ["loop"] * 200]
+    seen, expected = set(), []
+    for words in texts:
+        covered = set()
+        for i in range(len(words) - 49):
+            if (run := tuple(words[i:i + 50])) in seen:
+                covered.update(range(i, i + 50))
+            seen.add(run)
+        expected.append([w for i, w in enumerate(words) if i not in covered])
+    rows = line_dedup.drop_repeated_passages(spark, spark.createDataFrame(
+        [(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert [r.text.split() for r in sorted(rows)] == expected
+    assert expected[-2] == ["d", "e", "f"] and expected[-1] == ["loop"]
+
+
 def test_licences(spark, docs):
     rows = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     found = rows[13]
