@@ -181,9 +181,6 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
              "runs array<struct<start: bigint, end: bigint>>")
 
 
-def document_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Per document of a data folder: the word ranges that repeat earlier text.
-
-    ``runs`` is empty and ``n_removed`` 0 where nothing repeats.
-    """
-    return drop_repeated_passages(spark, documents(spark, root)).select("doc_id", "runs", "n_removed")
+def passage_free_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents of a data folder without the passages that repeat earlier text."""
+    return drop_repeated_passages(spark, documents(spark, root))
