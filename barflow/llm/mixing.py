@@ -119,13 +119,17 @@ def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Returns the columns of ``docs``.  A document drawn twice stands there
     twice; the last one drawn of a source keeps only its first words.
-    Documents without words have nothing to draw and are left out.  Rows
-    come out shuffled within their output shard.
+    Documents without words have nothing to draw and are left out.  Every
+    partition, and so every file written, holds rows of one output shard in
+    shuffled order; a shard has as many partitions as its share of Spark's
+    shuffle partitions, rounded up, and they follow each other.
     """
     sized = docs.select("doc_id", "source", word_count().alias("size"),
                         F.struct(*docs.columns).alias("document"))
-    copies = (with_draws(spark, sized).withColumn("copy", F.explode("copies")).where("copy.words > 0")
-              .withColumn("turn", F.xxhash64("doc_id", F.rand(SEED))))
+    copies = (with_draws(spark, sized).select("*", F.posexplode("copies").alias("turn", "copy"))
+              .where("copy.words > 0")
+              .withColumn("place", F.xxhash64("doc_id", "document.text", "turn", F.lit(SEED))))
+    parts = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // OUTPUT_SHARDS)
     pieces = F.regexp_extract_all("document.text", F.lit(f"(?:{WORD_SPACE})?{WORD}"), F.lit(0))
     text = (F.when(F.col("copy.words") < F.col("size"),
                    F.array_join(F.slice(pieces, F.lit(1), F.col("copy.words").cast("int")), ""))
@@ -133,16 +137,20 @@ def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     document = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return (copies.withColumn("document", document).sortWithinPartitions("copy.shard", "turn")
+    part = F.col("copy.shard") * parts + F.pmod("place", F.lit(parts))
+    return (copies.select(document.alias("document"), "place", part.cast("int").alias("part"))
+            .repartitionById(OUTPUT_SHARDS * parts, "part").sortWithinPartitions("place")
             .select("document.*"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per document of a data folder: its size, its source's size and target, words taken.
 
+    ``copies`` has the output shard and the words taken for each time it is drawn.
     A null text has no words.  Null sources count as one source, the last.
     Rows that repeat a doc_id are drawn on their own.
     """
     sized = staged(spark, documents(spark, root).select("doc_id", "source", word_count().alias("size")),
                    "document_words")
-    return with_draws(spark, sized).select("doc_id", "size", "source_size", "target", "taken")
+    return with_draws(spark, sized).select("doc_id", "size", "source_size", "target", "taken",
+                                           F.filter("copies", lambda c: c["words"] > 0).alias("copies"))

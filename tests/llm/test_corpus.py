@@ -78,6 +78,20 @@ def test_mix_reaches_targets(spark, docs):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in rows)
 
 
+def test_partitions_of_the_mix_follow_the_output_shards(spark):
+    root = data_dir("sf0.01")
+    planned, written = Counter(), Counter()
+    for row in mixing.document_mix(spark, root).collect():
+        assert sum(c.words for c in row.copies) == row.taken
+        for copy in row.copies:
+            planned[copy.shard] += copy.words
+    mix = mixing.mixed_documents(spark, spark.read.parquet(f"{root}/documents.parquet"))
+    parts = mix.rdd.getNumPartitions() // mixing.OUTPUT_SHARDS
+    for row in mix.select(F.spark_partition_id().alias("part"), mixing.word_count().alias("n")).collect():
+        written[row.part // parts] += row.n
+    assert written == planned and len(planned) == mixing.OUTPUT_SHARDS
+
+
 def test_packed_pieces_give_the_texts_back(spark, docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(packing.tokenizer_path())
