@@ -27,6 +27,8 @@ WEIGHTS = (5, 2, 1)
 # The mix holds this multiple of all words, and no document more than MAX_REPEATS times.
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
+# A document that is more than one in so many words of its source may be cut to reach the target.
+CUT_PART = 100
 # Blocks in the whole mix, and output shards that share them.
 BLOCKS = 16_384
 OUTPUT_SHARDS = 16
@@ -86,7 +88,9 @@ def with_draws(spark: SparkSession, sized: DataFrame) -> DataFrame:
 
     ``sized`` has doc_id, source and size; its other columns are kept.  Adds
     source_size, target, taken, and ``copies``: per time the document is
-    drawn, its output shard and the number of words taken.
+    drawn, its output shard and the number of words taken.  The last document
+    drawn of a source is taken whole or not at all, whichever comes nearer to
+    the target, unless it is a large part of its source: then it is cut.
     """
     plan = mix_plan(spark, sized).withColumnRenamed("source", "_source")
     rows = (sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
@@ -104,7 +108,9 @@ def with_draws(spark: SparkSession, sized: DataFrame) -> DataFrame:
 
     def copy(turn: int):
         start = F.col("_start") + turn * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least("size", F.col("draw") - start))
+        left = F.greatest(F.lit(0), F.least("size", F.col("draw") - start))
+        nearer = F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0)
+        words = F.when(F.col("size") * CUT_PART > F.col("source_size"), left).otherwise(nearer)
         shard = F.size(F.filter("shard_ends", lambda end: end <= F.floor(start / F.col("block_words"))))
         return F.struct(shard.alias("shard"), words.cast("bigint").alias("words"))
 
@@ -118,7 +124,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The mix itself: documents repeated, left out or cut as drawn, in shuffled order.
 
     Returns the columns of ``docs``.  A document drawn twice stands there
-    twice; the last one drawn of a source keeps only its first words.
+    twice; one that is cut keeps only its first words.
     Documents without words have nothing to draw and are left out.  Every
     partition, and so every file written, holds rows of one output shard in
     shuffled order; a shard has as many partitions as its share of Spark's

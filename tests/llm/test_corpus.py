@@ -78,6 +78,15 @@ def test_mix_reaches_targets(spark, docs):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in rows)
 
 
+def test_last_document_drawn_is_whole_unless_it_is_a_large_part(spark):
+    sized = spark.range(301).selectExpr("id AS doc_id", "'many' AS source", "7L AS size")
+    rows = mixing.with_draws(spark, sized).collect()
+    assert all(r.taken in (7, 14) for r in rows)
+    assert abs(sum(r.taken for r in rows) - rows[0].target) <= 4
+    few = mixing.with_draws(spark, sized.limit(3)).collect()
+    assert sum(r.taken for r in few) == round(few[0].target)
+
+
 def test_partitions_of_the_mix_follow_the_output_shards(spark):
     root = data_dir("sf0.01")
     planned, written = Counter(), Counter()
