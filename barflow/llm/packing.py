@@ -9,9 +9,11 @@ finds the first one that a piece fits into in logarithmic time.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.byte_bpe import TextEncoder
 from barflow.llm.tables import documents, id_and_text, staged
 from barflow.llm.words import text_slices
 
@@ -26,71 +29,37 @@ SEQUENCE_TOKENS = 2_048
 END_OF_TEXT = 1
 # Pieces packed together; larger groups waste less room and take longer.
 GROUP_PIECES = 2_048
-# Encoded words that a Python worker keeps.
-CACHED_WORDS = 150_000
 
 PIECE = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
          "ids binary")
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> TextEncoder:
+    """The worker's encoder for a tokenizer file; tasks that follow use it again."""
+    return TextEncoder(*read_tokenizer(vocabulary))
 
-    The tokenizer splits a text before each single space and around each
-    line break before it merges bytes, so a word's ids don't depend on its
-    neighbours.  Texts with longer runs of white space are encoded whole.
-    """
 
-    def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {"\n": self._ids(["\n"])[0]}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> bool:
-        """Encode new words; False when one of them can't stand alone."""
-        if any(not w.strip() or w[1:] != w[1:].strip() or w[0].isspace() and w[0] != " "
-               for w in words):
-            return False
-        # A full stop or comma after a letter is a token of its own.
-        stems = {w: w[:-1] for w in words if len(w) > 2 and w[-1] in ".," and w[-2].isalpha()}
-        new = [w for w in {stems.get(w, w) for w in words} | {w[-1] for w in stems}
-               if w not in self.known]
-        self.known.update(zip(new, self._ids(new)))
-        self.known.update((w, self.known[s] + self.known[w[-1]]) for w, s in stems.items())
-        return True
-
-    def encode(self, text: str) -> bytes:
-        """The token ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if not text or "\0" in text:
-            return self._ids([text])[0]
-        words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        get = self.known.get
-        ids = [get(w) for w in words]
-        if None in ids:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {"\n": self.known["\n"]}
-                get = self.known.get
-            if not self._learn({w for w in words if w not in self.known}):
-                return self._ids([text])[0]
-            ids = [get(w) for w in words]
-        return b"".join(ids)
-
-
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
-def _encoder(vocabulary: str) -> WordEncoder:
-    """The worker's encoder for a vocabulary; tasks that follow use it again."""
-    key = hash(vocabulary)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(vocabulary)
-    return _ENCODERS[key]
+def read_tokenizer(text: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ranks and added tokens of a byte-level BPE tokenizer in its JSON form.
+
+    Its tokens write each byte as one printable character: Latin-1's own
+    where that is printable, else one of those from U+0100 on.
+    """
+    tokenizer = json.loads(text)
+    if tokenizer["pre_tokenizer"]["type"] != "ByteLevel" or tokenizer["pre_tokenizer"]["add_prefix_space"]:
+        raise ValueError("not a byte-level tokenizer that takes texts as they are")
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    others = sorted(set(range(256)) - set(printable))
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    vocabulary = tokenizer["model"]["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in tokenizer["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer merges in another order than that of its ids")
+    added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i
+             for token, i in vocabulary.items() if token not in added}
+    return ranks, added
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
