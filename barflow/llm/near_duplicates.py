@@ -7,14 +7,14 @@ at least 0.75.  Documents with equal sets are one node.
   frequent, and two linked nodes must share one among the first quarter of
   each.  Only these prefixes are shuffled.
 - Length, positional and suffix filters drop pairs that share a prefix
-  shingle but cannot reach the similarity, and so does the number of prefix
-  shingles that they share.
+  shingle but cannot reach the similarity.
 - Every node is first compared with one node of its size, and one of the next
-  smaller size, for each of its prefix shingles.  What that links needs no
-  further pairs among itself, so a large group of near copies costs few
-  comparisons per copy.  Pairs left over
-  between different components are then compared, each at most once, until
-  none is left that could join two components.
+  smaller size, for each of its prefix shingles: the one with the fewest rarer
+  shingles.  Among near copies that is the one least changed, to which most
+  others link if they link to any.  What that joins needs no further pairs
+  among itself, so a large group of near copies costs few comparisons per copy.
+  Pairs left over between different components are then compared, each at most
+  once, until none is left that could join two components.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ SHINGLE_WORDS = 5
 SHARED, UNION = 75, 100
 # Counters of the shingle frequencies; shingles far above a counter's average are frequent.
 FREQUENCY_BUCKETS = 1 << 20
+# The counters are added up in so many slices, each in a task of its own.
+FREQUENCY_SLICES = 64
 # Classes of shingles in the suffix filter; larger sets have more shingles per class.
 MOST_CLASSES = 1 << 15
 
@@ -112,41 +114,40 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                  pa.array(map(set_hash, sets), pa.int64()), pa.array(map(set_profile, sets), pa.binary())],
                 ["doc_id", "n_shingles", "node", "profile"])
-        # The last row of a task holds its shingle frequencies instead.
+        # The last rows of a task hold slices of its shingle frequencies instead.
+        slices = [part.astype("<i8").tobytes() for part in np.split(counts, FREQUENCY_SLICES)]
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.int64()), pa.array([-1]), pa.nulls(1, pa.int64()),
-             pa.array([counts.astype("<i8").tobytes()], pa.binary())],
+            [pa.array(range(FREQUENCY_SLICES), pa.int64()), pa.array([-1] * FREQUENCY_SLICES, pa.int64()),
+             pa.nulls(FREQUENCY_SLICES, pa.int64()), pa.array(slices, pa.binary())],
             ["doc_id", "n_shingles", "node", "profile"])
 
     rows = staged(docs.sparkSession, id_and_text(docs).mapInArrow(
         summaries, "doc_id bigint, n_shingles bigint, node bigint, profile binary"), "shingle_sets")
     return (rows.where("n_shingles >= 0"),
-            rows.where("n_shingles < 0").select(F.col("profile").alias("frequencies")))
+            rows.where("n_shingles < 0").select(F.col("doc_id").alias("slice"), F.col("profile").alias("counts")))
 
 
-def frequency_levels(counted: DataFrame) -> np.ndarray:
-    """Per counter, how far above the average its shingles are: 0 to 255 in eighths of a doubling."""
-    def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(FREQUENCY_BUCKETS, dtype=np.int64)
-        for batch in batches:
-            for part in batch.column(0):
-                counts += np.frombuffer(part.as_buffer(), dtype="<i8")
-        return counts
+def frequency_levels(counted: DataFrame, shingles: int) -> np.ndarray:
+    """Per counter, how far above the average its shingles are: 0 to 255 in eighths of a doubling.
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([pa.array([total(batches).astype("<i8").tobytes()], pa.binary())],
-                                         ["frequencies"])
+    ``counted`` has the counts of every task by slice, ``shingles`` is their sum.
+    """
+    average = max(1.0, shingles / FREQUENCY_BUCKETS)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = total(batches)
-        above = np.log2(np.maximum(counts, 1) / max(1.0, counts.mean()))
-        levels = np.clip(np.floor(8 * above), 0, 255).astype(np.uint8)
-        yield pa.RecordBatch.from_arrays([pa.array([levels.tobytes()], pa.binary())], ["levels"])
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), dtype="<i8")
+        levels = [np.clip(np.floor(8 * np.log2(np.maximum(c, 1) / average)), 0, 255).astype(np.uint8).tobytes()
+                  for c in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(levels, pa.binary())],
+                                         ["slice", "levels"])
 
-    # A few tasks add up the counts, one rates the sums, and the driver receives a byte per counter.
-    rated = (counted.coalesce(8).mapInArrow(add, "frequencies binary")
-             .repartition(1).mapInArrow(rate, "levels binary"))
-    return np.frombuffer(rated.first()["levels"], dtype=np.uint8)
+    # The driver receives a byte per counter.
+    rated = (counted.repartition(FREQUENCY_SLICES, "slice").mapInArrow(rate, "slice bigint, levels binary")
+             .orderBy("slice").collect())
+    return np.frombuffer(b"".join(r["levels"] for r in rated), dtype=np.uint8)
 
 
 def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -178,27 +179,21 @@ def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
 
 
 def may_link(a: str, b: str) -> Column:
-    """Whether two prefix entries of one shingle can belong to linked nodes."""
+    """Whether one shingle can be the first that two linked nodes share.
+
+    Their other shared shingles then come after it in both, and what is left
+    of the shorter rest must be enough.  Every link has such a shingle, in
+    both prefixes, so a pair is found once or a few times, not once for each
+    shingle that it shares.
+    """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     place_a, place_b = F.col(f"{a}.place"), F.col(f"{b}.place")
     needed = F.ceil(SHARED * (size_a + size_b) / (SHARED + UNION))
     length = UNION * F.least(size_a, size_b) >= SHARED * F.greatest(size_a, size_b)
-    position = (F.least(place_a, place_b) + 1
-                + F.least(size_a - place_a - 1, size_b - place_b - 1)) >= needed
+    position = F.least(size_a - place_a, size_b - place_b) >= needed
     return length & position
 
 
-def least_shared_prefix(a: str, b: str) -> Column:
-    """How many prefix shingles two nodes must share to link.
-
-    Up to the end of the prefix that ends first, all shared shingles are in
-    both prefixes; beyond it, the set has only its remaining shingles to share.
-    """
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    needed = F.ceil(SHARED * (size_a + size_b) / (SHARED + UNION))
-    return needed - F.ceil(SHARED * F.greatest(size_a, size_b) / UNION) + 1
-
-
 def _within_suffix(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs whose profiles are not already too far apart.
 
@@ -311,12 +306,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     component unless all its documents have none.
     """
     members, frequencies = describe_sets(docs)
+    shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
     same = Window.partitionBy("shingle")
     by_size = same.orderBy("band")
     shared = staged(spark, (
-        prefixes(docs, frequency_levels(frequencies))
+        prefixes(docs, frequency_levels(frequencies, shingles))
         # Sets that can link are in the same band of sizes or in neighbouring ones.
-        .withColumns({"entry": F.struct("node", "size", "place"),
+        .withColumns({"entry": F.struct("place", "size", "node"),
                       "band": F.floor(F.log("size") / math.log(UNION / SHARED)).cast("int")})
         .withColumns({"hub": F.min("entry").over(by_size.rangeBetween(0, 0)),
                       "below": F.min("entry").over(by_size.rangeBetween(-1, -1)),
@@ -345,10 +341,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     right = entries.select("shingle", F.col("root").alias("root_b"), F.col("entry").alias("y"))
     rest = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("x.node") < F.col("y.node"))
                       & (F.col("root_a") != F.col("root_b")) & may_link("x", "y"))
-            .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-            .agg(F.min("root_a").alias("root_a"), F.min("root_b").alias("root_b"),
-                 F.count("*").alias("shared"), F.min(least_shared_prefix("x", "y")).alias("needed"))
-            .where("shared >= needed").drop("shared", "needed")
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), "root_a", "root_b").distinct()
             .join(hubs, ["a", "b"], "left_anti"))
     pairs, texts = candidate_pairs(spark, staged(spark, rest, "open_pairs"), docs, members)
     links = star.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(

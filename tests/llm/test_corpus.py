@@ -232,6 +232,39 @@ def test_words_hash_alike_in_any_text():
     assert hashes[2] == hashes[4] and hashes[0] == hashes[5] and len(set(hashes.tolist())) == 4
 
 
+def test_many_near_copies_cost_few_pairs(spark, monkeypatch):
+    # 1,000 made-up copies of one text, most too far from one another to link, all of them different.
+    rng, base = np.random.default_rng(2), [f"b{i}" for i in range(300)]
+    texts = []
+    for i in range(1_000):
+        words = list(base)
+        for at in rng.choice(300, rng.integers(1, 25), replace=False):
+            words[at] = f"x{i}-{at}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    pairs, staged = [], near_duplicates.staged
+
+    def counted(session, rows, job):
+        table = staged(session, rows, job)
+        if job in ("hub_pairs", "open_pairs"):
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "staged", counted)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark, docs).collect()}
+    sets = near_duplicates.shingle_sets(pa.array(texts))
+    wanted = list(range(1_000))
+    for i in range(1_000):
+        for j in range(i):
+            if wanted[i] != wanted[j]:
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * shared >= 75 * (len(sets[i]) + len(sets[j]) - shared):
+                    old, new = max(wanted[i], wanted[j]), min(wanted[i], wanted[j])
+                    wanted = [new if root == old else root for root in wanted]
+    assert [found[i] for i in range(1_000)] == wanted
+    assert 2 < len(set(wanted)) < 900 and sum(pairs) < 20_000
+
+
 def test_profiles_never_overstate_how_far_sets_are_apart():
     rng = np.random.default_rng(5)
     for size in (1, 40, 900, 30_000):
