@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from barflow.plans import downloads, history, messages, reports, requests, streams, ticks, training
+from barflow.plans import audit, downloads, history, messages, reports, requests, streams, ticks, training
 
 JOBS = {
     "resample_ticks_to_bars": ticks.resample_ticks_to_bars,
@@ -26,6 +26,10 @@ JOBS = {
     "late_tick_counts": ticks.late_tick_counts,
     "holdout_metrics_from_ticks": ticks.holdout_metrics_from_ticks,
     "tick_bar_stream": streams.tick_bar_stream,
+    "correct_bars_for_late_ticks": audit.correct_bars_for_late_ticks,
+    "quarantine_bad_ticks": audit.quarantine_bad_ticks,
+    "vendor_tick_bar_agreement": audit.vendor_tick_bar_agreement,
+    "publish_missing_bars": audit.publish_missing_bars,
     "scan_bars": downloads.scan_bars,
     "normalize_bars": downloads.normalize_vendor_bars,
     "encode_bars": downloads.encode_vendor_bars,

@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from barflow.schemas import BAR_SCHEMA, PRICE_FIELDS
 
+# Marks the end of a payload; no producer writes it.
+END_MARK = "end of payload 7f3b9c52e1d84a06"
+
 
 def payload_text(value: Column | str = "value") -> Column:
     """The payload bytes as UTF-8 text, invalid sequences as U+FFFD."""
@@ -25,11 +28,26 @@ def parse_bar(text: Column) -> Column:
     keeps its text, and a date that is a boolean, an object or an array is
     null.
     """
-    # As the only element of an array, so that whatever follows the object shows.
-    bars = F.array(F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(BAR_SCHEMA)))
-    single = F.filter(bars, lambda found: F.size(found) == 1)
-    return F.get(F.transform(single, lambda found: found[0].withField(
-        "date", F.when(_is_plain(found[0]["date"], text), found[0]["date"]))), F.lit(0))
+    found = F.from_json(_with_end_mark(text), T.ArrayType(BAR_SCHEMA))
+    bars = F.filter(F.array(found), lambda b: (F.size(b) == 2) & (F.get(b, F.lit(1))["date"] == END_MARK))
+    return F.get(F.transform(bars, lambda b: b[0].withField(
+        "date", F.when(_is_plain(b[0]["date"], text), _as_written(b[0]["date"], text)))), F.lit(0))
+
+
+def _with_end_mark(text: Column) -> Column:
+    """The payload and a known object as the elements of one array.
+
+    The parser stops where the array ends.  Only if the payload is one value
+    is it followed by that object alone.
+    """
+    return F.concat(F.lit("["), text, F.lit(',{"date":"' + END_MARK + '"}]'))
+
+
+def _as_written(date: Column, text: Column) -> Column:
+    """A numeric date as the payload spells it: the parser turns 17.50 into 17.5."""
+    written = F.regexp_extract(text, r'"date"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
+    same = written.try_cast("double") == date.try_cast("double")
+    return F.when(date.rlike(r"^-?[0-9][-+.0-9eE]*$") & same, written).otherwise(date)
 
 
 def _is_plain(date: Column, text: Column) -> Column:
@@ -43,8 +61,9 @@ def _is_plain(date: Column, text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the payload is exactly one JSON object."""
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    return F.coalesce((F.size(found) == 1) & found[0].isNotNull(), F.lit(False))
+    found = F.from_json(_with_end_mark(text), "array<map<string,string>>")
+    return F.coalesce((F.size(found) == 2) & F.get(found, F.lit(0)).isNotNull()
+                      & (F.get(found, F.lit(1))["date"] == END_MARK), F.lit(False))
 
 
 def is_complete(prefix: str = "") -> Column:

@@ -37,6 +37,10 @@ CASES = [
     (GOOD[:-1], "unparseable"),
     (GOOD[:40], "unparseable"),
     ("[" + GOOD + "]", "unparseable"),
+    (GOOD + "]", "unparseable"),
+    (GOOD + "] and more", "unparseable"),
+    (GOOD + "],[1", "unparseable"),
+    (GOOD + "," + GOOD, "unparseable"),
     ("", "unparseable"),
     (None, "unparseable"),
 ]
@@ -74,7 +78,7 @@ def test_quarantine_reasons_and_counts(spark):
     q = {r.offset: r for r in quarantine_messages(recs).collect()}
     assert {i: r.reason for i, r in q.items()} == {
         i: c[1] for i, c in enumerate(CASES) if c[1] != "kept"}
-    assert q[21].value is None and q[20].value == ""
+    assert q[len(CASES) - 1].value is None and q[len(CASES) - 2].value == ""
     assert len(q) + kept_messages(recs).count() == len(CASES)
 
 
@@ -151,3 +155,9 @@ def test_only_one_plain_object_with_a_text_date_is_a_bar(spark):
     assert rows[0].b.date == "true"
     assert all(rows[i].b.date is None and rows[i].b.open == 1 and rows[i].one for i in (1, 2, 3))
     assert all(rows[i].b is None and not rows[i].one for i in (4, 5, 6))
+
+
+def test_numeric_dates_keep_their_text(spark):
+    texts = ["17.50", "1e3", "-0.0", "12345678901234567890123"]
+    recs = records(spark, [GOOD.replace('"2024-01-01 00:00:00"', t) for t in texts])
+    assert [r.date for r in decode_messages(recs).orderBy("offset").collect()] == texts
