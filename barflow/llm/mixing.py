@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.tables import WORD, WORD_SPACE, documents, staged, word_count
+from barflow.llm.tables import documents, staged, word_count
 
 # Weights of the sources in code-point order (null last), repeating.
 WEIGHTS = (5, 2, 1)
@@ -83,14 +83,15 @@ def mix_plan(spark: SparkSession, sized: DataFrame, shards: int = OUTPUT_SHARDS)
               "block_words bigint, buckets bigint, shard_ends array<bigint>")
 
 
-def with_draws(spark: SparkSession, sized: DataFrame) -> DataFrame:
+def with_draws(spark: SparkSession, sized: DataFrame, cut: bool = True) -> DataFrame:
     """Add each document's place in its source and the words the mix takes of it.
 
     ``sized`` has doc_id, source and size; its other columns are kept.  Adds
     source_size, target, taken, and ``copies``: per time the document is
     drawn, its output shard and the number of words taken.  The last document
     drawn of a source is taken whole or not at all, whichever comes nearer to
-    the target, unless it is a large part of its source: then it is cut.
+    the target, unless it is a large part of its source: then only some of
+    its words count, or all or none of them without ``cut``.
     """
     plan = mix_plan(spark, sized).withColumnRenamed("source", "_source")
     rows = (sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
@@ -110,7 +111,7 @@ def with_draws(spark: SparkSession, sized: DataFrame) -> DataFrame:
         start = F.col("_start") + turn * F.col("source_size")
         left = F.greatest(F.lit(0), F.least("size", F.col("draw") - start))
         nearer = F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0)
-        words = F.when(F.col("size") * CUT_PART > F.col("source_size"), left).otherwise(nearer)
+        words = F.when(F.lit(cut) & (F.col("size") * CUT_PART > F.col("source_size")), left).otherwise(nearer)
         shard = F.size(F.filter("shard_ends", lambda end: end <= F.floor(start / F.col("block_words"))))
         return F.struct(shard.alias("shard"), words.cast("bigint").alias("words"))
 
@@ -121,10 +122,10 @@ def with_draws(spark: SparkSession, sized: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The mix itself: documents repeated, left out or cut as drawn, in shuffled order.
+    """The mix itself: documents repeated or left out as drawn, in shuffled order.
 
     Returns the columns of ``docs``.  A document drawn twice stands there
-    twice; one that is cut keeps only its first words.
+    twice, and always with its whole text.
     Documents without words have nothing to draw and are left out.  Every
     partition, and so every file written, holds rows of one output shard in
     shuffled order; a shard has as many partitions as its share of Spark's
@@ -132,19 +133,12 @@ def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     sized = docs.select("doc_id", "source", word_count().alias("size"),
                         F.struct(*docs.columns).alias("document"))
-    copies = (with_draws(spark, sized).select("*", F.posexplode("copies").alias("turn", "copy"))
+    copies = (with_draws(spark, sized, cut=False).select("*", F.posexplode("copies").alias("turn", "copy"))
               .where("copy.words > 0")
               .withColumn("place", F.xxhash64("doc_id", "document.text", "turn", F.lit(SEED))))
     parts = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // OUTPUT_SHARDS)
-    pieces = F.regexp_extract_all("document.text", F.lit(f"(?:{WORD_SPACE})?{WORD}"), F.lit(0))
-    text = (F.when(F.col("copy.words") < F.col("size"),
-                   F.array_join(F.slice(pieces, F.lit(1), F.col("copy.words").cast("int")), ""))
-            .otherwise(F.col("document.text")))
-    document = F.col("document").withField("text", text)
-    if "n_chars" in docs.columns:
-        document = document.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     part = F.col("copy.shard") * parts + F.pmod("place", F.lit(parts))
-    return (copies.select(document.alias("document"), "place", part.cast("int").alias("part"))
+    return (copies.select("document", "place", part.cast("int").alias("part"))
             .repartitionById(OUTPUT_SHARDS * parts, "part").sortWithinPartitions("place")
             .select("document.*"))
 

@@ -139,7 +139,10 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
 
     ``labels`` has doc_id and toxic (1, 0 or null).  When the usable labels
     do not show both kinds, every document gets the share of toxic ones
-    among them, 0 without any.
+    among them, 0 without any.  When they are too few to show both kinds
+    among the rows for fitting and again among those for calibration, the
+    score is the trees' own probability.  A null text counts as empty; rows
+    that repeat a doc_id are scored on their own.
     """
     known = (labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id")
              .agg(F.max("toxic").cast("int").alias("toxic"))
@@ -155,13 +158,17 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
     fit_rows = staged(spark, toxicity_features(labelled, lexicon).join(F.broadcast(known), "doc_id")
                       .coalesce(4), "toxicity_rows")
     part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4))
+    both = {r["last"] for r in fit_rows.groupBy((part == 0).alias("last")).agg(
+        F.countDistinct("toxic").alias("kinds")).where("kinds = 2").collect()}
     trees = (GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=17)
-             .fit(pack.transform(fit_rows.where(part > 0))))
+             .fit(pack.transform(fit_rows.where(part > 0) if False in both else fit_rows)))
 
     def raw(rows: DataFrame) -> DataFrame:
         scored = trees.transform(pack.transform(rows))
         return scored.withColumn("raw", vector_to_array("probability")[1])
 
+    if len(both) < 2:
+        return raw(toxicity_features(docs, lexicon)).withColumn("score", F.col("raw")).select("doc_id", *result)
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(
         raw(fit_rows.where(part == 0)).select("raw", F.col("toxic").cast("double").alias("toxic")))
     scored = calibration.transform(raw(toxicity_features(docs, lexicon)).select("doc_id", "raw"))

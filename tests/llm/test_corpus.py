@@ -75,7 +75,12 @@ def test_mix_reaches_targets(spark, docs):
         assert all(r.taken <= 2 * r.size for r in own)
     mixed = mixing.mixed_documents(spark, docs)
     assert mixed.columns == docs.columns
-    assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in rows)
+    found = mixed.collect()
+    assert {r.text for r in found} <= {*TEXTS, "no id here"}
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        words = sum(len(r.text.split()) for r in found if r.source == source)
+        assert 2 * abs(words - own[0].target) <= max(r.size for r in own) + 1
 
 
 def test_last_document_drawn_is_whole_unless_it_is_a_large_part(spark):
@@ -90,11 +95,13 @@ def test_last_document_drawn_is_whole_unless_it_is_a_large_part(spark):
 def test_partitions_of_the_mix_follow_the_output_shards(spark):
     root = data_dir("sf0.01")
     planned, written = Counter(), Counter()
-    for row in mixing.document_mix(spark, root).collect():
-        assert sum(c.words for c in row.copies) == row.taken
-        for copy in row.copies:
+    assert all(sum(c.words for c in r.copies) == r.taken for r in mixing.document_mix(spark, root).collect())
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    sized = docs.select("doc_id", "source", mixing.word_count().alias("size"))
+    for row in mixing.with_draws(spark, sized, cut=False).collect():
+        for copy in filter(lambda c: c.words, row.copies):
             planned[copy.shard] += copy.words
-    mix = mixing.mixed_documents(spark, spark.read.parquet(f"{root}/documents.parquet"))
+    mix = mixing.mixed_documents(spark, docs)
     parts = mix.rdd.getNumPartitions() // mixing.OUTPUT_SHARDS
     for row in mix.select(F.spark_partition_id().alias("part"), mixing.word_count().alias("n")).collect():
         written[row.part // parts] += row.n
@@ -215,6 +222,13 @@ def test_held_out_toxicity_and_resampling(spark):
     assert sum(r.kept for r in rows if r.quality == 0) <= 0.2 * sum(r.quality == 0 for r in rows)
 
 
+def test_toxicity_learns_from_few_labels(spark, docs):
+    few = spark.createDataFrame([(12, 1, 1), (10, 1, 0)], "doc_id bigint, quality int, toxic int")
+    assert not {10, 12} & {r.doc_id for r in docs.select("doc_id").where(toxicity.held_out()).collect()}
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(spark, docs, few).collect()}
+    assert len(scores) == len(TEXTS) + 1 and all(0 <= s <= 1 for s in scores.values())
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     for result in (exact_dedup.label_copies(spark, none), sharding.assign_shards(spark, none),
