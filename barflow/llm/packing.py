@@ -67,12 +67,18 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def largest_id(tokenizer: str) -> int:
+    """The largest id of a tokenizer file."""
+    with open(tokenizer, encoding="utf-8") as f:
+        ranks, added = read_tokenizer(f.read())
+    return max(*ranks.values(), *added.values())
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE_TOKENS,
-                 keep_ids: bool = False) -> DataFrame:
+                 id_type: str | None = None) -> DataFrame:
     """Tokenise documents and cut each into pieces of at most ``sequence`` ids.
 
-    ``ids`` holds a piece's ids as little-endian unsigned 32-bit numbers, or
-    null without ``keep_ids``.
+    ``ids`` holds a piece's ids as numbers of ``id_type``, or null without one.
     """
     with open(tokenizer, encoding="utf-8") as f:
         vocabulary = f.read()
@@ -88,8 +94,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE_TOKEN
                 ids = encoder.encode(text.as_py() or "") + end
                 for at in range(0, len(ids), 4 * sequence):
                     piece = ids[at:at + 4 * sequence]
+                    kept = np.frombuffer(piece, dtype="<u4").astype(id_type).tobytes() if id_type else None
                     for column, value in zip(rows, (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece),
-                                                    len(ids) // 4, piece if keep_ids else None)):
+                                                    len(ids) // 4, kept)):
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(rows, schema)],
                                              schema=schema)
@@ -130,10 +137,12 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str,
 
     One row per piece: doc_id, start (ids of the document before it),
     length, ids_crc32, doc_tokens, sequence_id and offset in the sequence,
-    plus ``ids`` with ``keep_ids``.  A null or empty text is one end-of-text
+    plus ``ids``, little-endian unsigned 32-bit numbers, with ``keep_ids``.  A null or empty text is one end-of-text
     id; repeated rows are packed as documents of their own.
     """
-    pieces = staged(spark, token_pieces(docs, tokenizer, sequence, keep_ids), "token_pieces")
+    # On their way to their group, ids take two bytes each where the vocabulary allows it.
+    id_type = ("<u2" if largest_id(tokenizer) < 1 << 16 else "<u4") if keep_ids else None
+    pieces = staged(spark, token_pieces(docs, tokenizer, sequence, id_type), "token_pieces")
     groups = max(1, pieces.count() // GROUP_PIECES)
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
     dealt = pieces.select(*columns, F.pmod(
@@ -146,6 +155,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str,
         # A group never holds 2**32 pieces, so ids of different groups differ.
         rows["sequence_id"] = (int(rows["pack_group"].iloc[0]) << 32) + np.array(bins, dtype=np.int64)
         rows["offset"] = np.array(offsets, dtype=np.int64)
+        if keep_ids:
+            rows["ids"] = [np.frombuffer(i, dtype=id_type).astype("<u4").tobytes() for i in rows["ids"]]
         return rows.drop(columns="pack_group")
 
     schema = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
