@@ -336,11 +336,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     entries = staged(spark, shared.join(split, "shingle", "left_semi")
                      .select("shingle", "entry", F.col("entry.node").alias("node")).distinct()
                      .join(roots, "node", "left")
-                     .select("shingle", "entry", F.coalesce("root", "node").alias("root")), "open_shingles")
-    left = entries.select("shingle", F.col("root").alias("root_a"), F.col("entry").alias("x"))
-    right = entries.select("shingle", F.col("root").alias("root_b"), F.col("entry").alias("y"))
+                     # Nodes with the same open shingle before this one share that one first.
+                     .select("shingle", "entry", F.coalesce("root", "node").alias("root"),
+                             F.lag("shingle").over(Window.partitionBy("node").orderBy("entry.place")).alias("before")),
+                     "open_shingles")
+    left, right = (entries.select("shingle", F.col("root").alias(f"root_{side}"), F.col("entry").alias(entry),
+                                  F.col("before").alias(f"before_{side}")) for side, entry in (("a", "x"), ("b", "y")))
     rest = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("x.node") < F.col("y.node"))
-                      & (F.col("root_a") != F.col("root_b")) & may_link("x", "y"))
+                      & (F.col("root_a") != F.col("root_b")) & may_link("x", "y")
+                      & ~F.coalesce(F.col("before_a") == F.col("before_b"), F.lit(False)))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), "root_a", "root_b").distinct()
             .join(hubs, ["a", "b"], "left_anti"))
     pairs, texts = candidate_pairs(spark, staged(spark, rest, "open_pairs"), docs, members)
