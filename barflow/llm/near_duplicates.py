@@ -312,11 +312,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     shared = staged(spark, (
         prefixes(docs, frequency_levels(frequencies, shingles))
         # Sets that can link are in the same band of sizes or in neighbouring ones.
-        .withColumns({"entry": F.struct("place", "size", "node"),
-                      "band": F.floor(F.log("size") / math.log(UNION / SHARED)).cast("int")})
+        .select("shingle", F.struct("place", "size", "node").alias("entry"),
+                F.floor(F.log("size") / math.log(UNION / SHARED)).cast("int").alias("band"))
         .withColumns({"hub": F.min("entry").over(by_size.rangeBetween(0, 0)),
                       "below": F.min("entry").over(by_size.rangeBetween(-1, -1)),
-                      "last": F.max("node").over(same), "first": F.min("node").over(same)})
+                      "last": F.max("entry.node").over(same), "first": F.min("entry.node").over(same)})
         .where("first != last")
         .select("shingle", "entry", *[F.when(may_link("entry", hub), F.col(f"{hub}.node")).alias(hub)
                                       for hub in ("hub", "below")])), "shared_shingles")
@@ -329,17 +329,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     star = connected_components(spark, links, rounds=2)
     roots = star.groupBy("node").agg(F.min("root").alias("root"))
     # Only shingles that still stand in more than one component can add a link between components.
-    split = (shared.select("shingle", F.col("entry.node").alias("node")).join(roots, "node", "left")
-             .groupBy("shingle").agg(F.min(F.coalesce("root", "node")).alias("low"),
-                                     F.max(F.coalesce("root", "node")).alias("high"))
-             .where("low != high").select("shingle"))
-    entries = staged(spark, shared.join(split, "shingle", "left_semi")
-                     .select("shingle", "entry", F.col("entry.node").alias("node")).distinct()
-                     .join(roots, "node", "left")
-                     # Nodes with the same open shingle before this one share that one first.
-                     .select("shingle", "entry", F.coalesce("root", "node").alias("root"),
-                             F.lag("shingle").over(Window.partitionBy("node").orderBy("entry.place")).alias("before")),
-                     "open_shingles")
+    rooted = (shared.select("shingle", "entry", F.col("entry.node").alias("node")).join(roots, "node", "left")
+              .withColumn("root", F.coalesce("root", "node"))
+              .withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)})
+              .where("low != high").select("shingle", "entry", "node", "root").distinct())
+    # Nodes with the same open shingle before this one share that one first.
+    before = F.lag("shingle").over(Window.partitionBy("node").orderBy("entry.place"))
+    entries = staged(spark, rooted.select("shingle", "entry", "root", before.alias("before")), "open_shingles")
     left, right = (entries.select("shingle", F.col("root").alias(f"root_{side}"), F.col("entry").alias(entry),
                                   F.col("before").alias(f"before_{side}")) for side, entry in (("a", "x"), ("b", "y")))
     rest = (left.join(right, (left["shingle"] == right["shingle"]) & (F.col("x.node") < F.col("y.node"))
