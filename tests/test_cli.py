@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from barflow.__main__ import JOBS, parse_args, run
+from barflow.operators.history import scan_history
+from barflow.session import read_table
+from barflow.streaming import __main__ as streams
+from barflow.streaming.scoring import read_scored
 from tests.conftest import data_dir
 
 
@@ -23,3 +27,28 @@ def test_run_writes_the_result(spark, tmp_path):
     run(spark, "history_count", data_dir("sf0.01"), out)
     assert spark.read.parquet(out).first().n_batches == JOBS["history_count"](
         spark, data_dir("sf0.01")).first().n_batches
+
+
+def test_both_streams_start_with_one_command_and_resume(spark, tmp_path):
+    root, store = data_dir("sf0.01"), str(tmp_path / "store")
+    read_table(spark, root, "bar_messages").where("topic = 'prices.muxe_usd'").write.parquet(str(tmp_path / "messages"))
+    requests = read_table(spark, root, "score_requests")
+    requests.where("request_id % 2 = 0").write.parquet(str(tmp_path / "requests"))
+    args = streams.parse_args(["both", "--store", store, "--run-id", "live", "--messages", str(tmp_path / "messages"),
+                               "--requests", str(tmp_path / "requests")])
+    streams.run(spark, args)
+    history = scan_history(spark, f"{store}/history")
+    versions = {r.model_path for r in history.collect()}
+    assert versions
+    requests.where("request_id % 2 = 1").write.mode("append").parquet(str(tmp_path / "requests"))
+    streams.run(spark, args)
+    scored = read_scored(spark, f"{store}/scored").collect()
+    assert sorted(r.request_id for r in scored) == sorted(r.request_id for r in requests.select("request_id").distinct().collect())
+    assert all((r.predicted_close is None) == (r.error is not None) and r.model_path in versions for r in scored)
+    assert scan_history(spark, f"{store}/history").count() == len(versions)
+
+
+def test_stream_arguments():
+    for wrong in (["train", "--store", "s", "--run-id", "r"], ["both", "--store", "s", "--run-id", "r", "--messages", "m"]):
+        with pytest.raises(SystemExit):
+            streams.parse_args(wrong)
