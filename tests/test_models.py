@@ -111,6 +111,14 @@ def test_bare_and_linear_models_load(spark, tmp_path):
     rep = {r.model_path: r for r in load_report(spark, hist, str(tmp_path)).collect()}
     assert rep["models/r/0"].available and rep["models/r/0"].model_class == "linear"
     assert not rep["junk"].available and rep["junk"].n_features is None
+    by_uri = {r.model_path: r for r in load_report(spark, hist, f"file://{tmp_path}").collect()}
+    assert by_uri["models/r/0"].available
+    # Weights made unreadable on purpose, with the metadata left whole.
+    for part in (tmp_path / "models/r/0/stages").glob("*/data/part-*"):
+        part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
+        part.write_bytes(b"not a model")
+    assert load_model(spark, str(tmp_path / "models/r/0")) is None
+    assert not any(r.available for r in load_report(spark, hist, str(tmp_path)).collect())
 
 
 def test_no_history_means_unavailable(spark):

@@ -60,7 +60,12 @@ def test_asof_matches_brute_force(spark):
     reqs = [(i, base + dt.timedelta(minutes=rnd.randint(-600, 60 * 24 * 25))) for i in range(300)]
     v = spark.createDataFrame(vers, "timestamp timestamp, run_id string, batch long, model_path string")
     r = spark.createDataFrame(reqs, "request_id long, received_at timestamp")
-    got = {x.request_id: x.model_path for x in asof_versions(r, v, bucket_seconds=86_400).collect()}
+    # Without merging small partitions, versions are carried over many ranges.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {x.request_id: x.model_path for x in asof_versions(r, v).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for rid, t in reqs:
         cands = [x for x in vers if x[0] <= t]
         want = max(cands, key=lambda x: (x[0], x[1], x[2]))[3] if cands else None
