@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from barflow.plans import audit, downloads, history, messages, reports, requests, streams, ticks, training
+from barflow.plans import audit, downloads, forecasts, history, messages, reports, requests, streams, ticks, training
 
 JOBS = {
     "resample_ticks_to_bars": ticks.resample_ticks_to_bars,
@@ -51,6 +51,9 @@ JOBS = {
     "batch_readiness": messages.batch_readiness_report,
     "land_message_stream": streams.land_message_stream,
     "stream_clean_bars": streams.stream_clean_bars,
+    "build_bar_features": forecasts.build_bar_features,
+    "forecast_next_close": forecasts.forecast_next_close,
+    "select_regressor": training.select_regressor,
     "train_gbt_regressor": training.train_gbt_regressor,
     "score_holdout": training.score_holdout,
     "holdout_error_metrics": training.holdout_error_metrics,
