@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from barflow.plans import audit, downloads, forecasts, history, messages, reports, requests, streams, ticks, training
+from barflow.plans import audit, downloads, forecasts, history, messages, repairs, reports, requests, streams, ticks, training
 
 JOBS = {
     "resample_ticks_to_bars": ticks.resample_ticks_to_bars,
@@ -30,6 +30,8 @@ JOBS = {
     "quarantine_bad_ticks": audit.quarantine_bad_ticks,
     "vendor_tick_bar_agreement": audit.vendor_tick_bar_agreement,
     "publish_missing_bars": audit.publish_missing_bars,
+    "recover_dropped_bars": repairs.recover_dropped_bars,
+    "consolidate_bar_history": repairs.consolidate_bar_history,
     "scan_bars": downloads.scan_bars,
     "normalize_bars": downloads.normalize_vendor_bars,
     "encode_bars": downloads.encode_vendor_bars,
@@ -62,6 +64,7 @@ JOBS = {
     "save_model_version": training.save_model_version,
     "per_topic_holdout_metrics": training.per_topic_holdout_metrics,
     "walk_forward_retrain": training.walk_forward_retrain,
+    "request_drift_by_month": requests.request_drift_by_month,
     "validate_score_requests": requests.validate_score_requests,
     "model_for_request_time": requests.model_for_request_time,
     "ingest_metric_reports": reports.ingest_metric_reports,

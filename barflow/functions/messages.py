@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barflow.functions.numbers import finite_double
 from barflow.schemas import BAR_SCHEMA, PRICE_FIELDS
 
 # Marks the end of a payload; no producer writes it.
 END_MARK = "end of payload 7f3b9c52e1d84a06"
 
+BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
 
 def payload_text(value: Column | str = "value") -> Column:
     """The payload bytes as UTF-8 text, invalid sequences as U+FFFD."""
@@ -81,3 +86,40 @@ def has_missing_field() -> Column:
     for c in PRICE_FIELDS:
         cond = cond | F.col(c).isNull()
     return cond
+
+
+def bar_time(date: Column) -> Column:
+    """The time that a bar's date text names, null unless it is ``yyyy-MM-dd HH:mm:ss``."""
+    written = date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    return F.when(written, F.try_to_timestamp(date, F.lit(BAR_TIME_FORMAT)))
+
+
+def repaired_bar(text: Column) -> Column:
+    """The bar of a payload that a producer misspelt but did not damage, else null.
+
+    Key names may differ in ASCII case, numbers may be quoted, and the object
+    may be the only element of an array.  Each of the six fields must be there
+    once, the date a valid time and the numbers finite.
+    """
+    plain = F.from_json(_with_end_mark(text), "array<map<string,string>>")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',[{"date":"' + END_MARK + '"}]]')),
+                         "array<array<map<string,string>>>")
+    is_listed = ((F.size(listed) == 2) & (F.size(F.get(listed, F.lit(0))) == 1)
+                 & (F.get(F.get(listed, F.lit(1)), F.lit(0))["date"] == END_MARK))
+    found = (F.when(is_json_object(text), F.get(plain, F.lit(0)))
+             .when(is_listed, F.get(F.get(listed, F.lit(0)), F.lit(0))))
+
+    def field(entries: Column, name: str) -> Column:
+        same = F.filter(entries, lambda e: F.translate(e["key"], ascii_uppercase, ascii_lowercase) == name)
+        return F.when(F.size(same) == 1, F.get(same, F.lit(0))["value"])
+
+    def bar(entries: Column) -> Column:
+        date = field(entries, "date")
+        return F.struct(F.when(bar_time(date).isNotNull(), date).alias("date"),
+                        *[finite_double(field(entries, c)).alias(c) for c in PRICE_FIELDS])
+
+    # Lambda variables keep the parsed entries, so they are not parsed again per field.
+    bars = F.transform(F.array(F.map_entries(found)), bar)
+    whole = F.filter(bars, lambda b: F.forall(
+        F.array(b["date"].isNotNull(), *[b[c].isNotNull() for c in PRICE_FIELDS]), lambda known: known))
+    return F.get(whole, F.lit(0))

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.messages import (has_missing_field, is_complete,
-                                        is_json_object, parse_bar, payload_text)
+from barflow.functions.messages import (BAR_TIME_FORMAT, has_missing_field, is_complete, is_json_object,
+                                        parse_bar, payload_text, repaired_bar)
 from barflow.schemas import BAR_FIELDS, PRICE_FIELDS, RECORD_ID
 
 BAD_DATE, INFINITE, NEGATIVE, RANGE = "bad_date", "infinite", "negative", "range"
-BAR_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -95,6 +94,23 @@ def latest_bars(kept: DataFrame) -> DataFrame:
                     "n_copies"))
 
 
+def recovered_bars(records: DataFrame) -> DataFrame:
+    """The bars that only dropped records hold, per (topic, date text).
+
+    A record counts when its payload is misspelt but whole.  The latest by
+    broker time wins, ties as in ``latest_bars``.  Kept and repaired records
+    meet in one aggregation, which also tells where an intact bar exists.
+    """
+    decoded = decode_messages(records, [*RECORD_ID, "timestamp", "value"])
+    intact = is_complete()
+    bar = F.when(intact, F.struct(*BAR_FIELDS)).otherwise(repaired_bar(F.col("value").cast("string")))
+    found = decoded.select(*RECORD_ID, "timestamp", intact.alias("intact"), bar.alias("bar")).where("bar IS NOT NULL")
+    latest = F.max_by(F.struct("bar", "partition", "offset"), F.struct("timestamp", "partition", "offset"))
+    return (found.groupBy("topic", F.col("bar.date").alias("date"))
+            .agg(latest.alias("latest"), F.max("intact").alias("intact")).where("NOT intact")
+            .select("topic", "date", *[f"latest.bar.{c}" for c in PRICE_FIELDS], "latest.partition", "latest.offset"))
+
+
 def sanity_reasons() -> Column:
     """Sorted names of the ways a complete bar makes no sense, possibly empty."""
     o, h, lo, c, v = (F.col(x) for x in PRICE_FIELDS)
@@ -126,5 +142,5 @@ def approx_distinct_bars(kept: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 __all__ = ["BAR_FIELDS", "decode_messages", "drop_incomplete", "kept_messages",
-           "quarantine_messages", "duplicate_report", "latest_bars",
+           "quarantine_messages", "duplicate_report", "latest_bars", "recovered_bars",
            "sanity_violations", "sanity_reasons", "approx_distinct_bars"]

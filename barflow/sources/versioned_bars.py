@@ -14,23 +14,24 @@ from barflow.operators.history import path_exists
 
 KEY = ["symbol", "bar_start"]
 VALUES = ["open", "high", "low", "close", "volume", "n_ticks"]
-STORED = ("symbol string, bar_start timestamp, open double, high double, low double, close double, "
-          "volume double, n_ticks bigint, version int")
+TYPES = {"n_ticks": "bigint", "source": "string"}  # of all other values: double
 
 
-def newest_bars(spark: SparkSession, path: str) -> DataFrame:
+def newest_bars(spark: SparkSession, path: str, values: list[str] = VALUES) -> DataFrame:
     """The newest version of every bar; none before the first one is written."""
+    schema = ", ".join(["symbol string", "bar_start timestamp", *[f"{c} {TYPES.get(c, 'double')}" for c in values],
+                        "version int"])
     if not path_exists(spark, path):
-        return spark.createDataFrame([], STORED)
-    stored = spark.read.schema(STORED).parquet(path)
-    return (stored.groupBy(*KEY).agg(F.max_by(F.struct(*VALUES, "version"), "version").alias("bar"))
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(path)
+    return (stored.groupBy(*KEY).agg(F.max_by(F.struct(*values, "version"), "version").alias("bar"))
             .select(*KEY, "bar.*"))
 
 
-def append_bars(spark: SparkSession, path: str, bars: DataFrame) -> int:
+def append_bars(spark: SparkSession, path: str, bars: DataFrame, values: list[str] = VALUES) -> int:
     """Append the bars that are new or differ from their newest version; returns how many."""
-    now = newest_bars(spark, path).select(*KEY, F.struct(*VALUES).alias("stored"), "version")
-    changed = (bars.select(*KEY, F.struct(*VALUES).alias("bar")).join(now, KEY, "left")
+    now = newest_bars(spark, path, values).select(*KEY, F.struct(*values).alias("stored"), "version")
+    changed = (bars.select(*KEY, F.struct(*values).alias("bar")).join(now, KEY, "left")
                .where(F.col("version").isNull() | ~F.col("bar").eqNullSafe(F.col("stored")))
                .select(*KEY, "bar.*", (F.coalesce("version", F.lit(0)) + 1).alias("version"))).persist()
     try:
