@@ -15,7 +15,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from barflow.plans import audit, downloads, forecasts, history, messages, repairs, reports, requests, streams, ticks, training
+from barflow.plans import (audit, downloads, forecasts, history, messages, promotion, repairs, reports, requests,
+                           streams, ticks, training)
 
 JOBS = {
     "resample_ticks_to_bars": ticks.resample_ticks_to_bars,
@@ -55,6 +56,7 @@ JOBS = {
     "stream_clean_bars": streams.stream_clean_bars,
     "build_bar_features": forecasts.build_bar_features,
     "forecast_next_close": forecasts.forecast_next_close,
+    "promote_better_model": promotion.promote_better_model,
     "select_regressor": training.select_regressor,
     "train_gbt_regressor": training.train_gbt_regressor,
     "score_holdout": training.score_holdout,
