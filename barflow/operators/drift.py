@@ -48,6 +48,8 @@ def monthly_drift(learnt: DataFrame, values: DataFrame) -> DataFrame:
     gap_below = F.abs((own_to - F.col("n")) / F.col("own_total") - (known_to - F.col("known_at")) / total)
     below = F.when(total.isNotNull(), F.when(known_to == 0, F.col("n")).otherwise(0))
     above = F.when(total.isNotNull(), F.when(known_to - F.col("known_at") == total, F.col("n")).otherwise(0))
-    return placed.groupBy("month", "feature").agg(
+    drift = placed.groupBy("month", "feature").agg(
         F.sum("n").alias("n_values"), F.max(F.greatest(gap_at, gap_below)).alias("distance"),
         (F.sum(below) / F.sum("n")).alias("share_below"), (F.sum(above) / F.sum("n")).alias("share_above"))
+    # The distance is never below either share; rounding must not make it so.
+    return drift.withColumn("distance", F.greatest("distance", "share_below", "share_above"))
