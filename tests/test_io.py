@@ -62,6 +62,20 @@ def test_append_is_idempotent_for_keyed_and_legacy_records(spark, tmp_path):
     assert scan_history(spark, path).count() == 3
 
 
+def test_history_of_many_runs_takes_few_files(spark, tmp_path):
+    t = dt.datetime(2025, 1, 1)
+    recs = spark.createDataFrame(
+        [(f"r{i % 60}", i // 60, 1.0, 1.0, 20, 5, None, t, None, 2, 1, None) for i in range(180)], HISTORY_SCHEMA)
+    path = tmp_path / "h"
+    assert append_history(spark, recs, str(path)) == 180
+    assert len(list(path.rglob("*.parquet"))) <= 8
+    # A table that has a folder per run is read and appended to as before.
+    old = tmp_path / "old"
+    recs.where("run_id = 'r7'").write.partitionBy("run_id").parquet(str(old))
+    assert append_history(spark, recs.where("run_id IN ('r7', 'r8')"), str(old)) == 3
+    assert {r.run_id for r in scan_history(spark, str(old)).collect()} == {"r7", "r8"}
+
+
 def test_upsert_any_grouping_same_table(spark, tmp_path):
     root = data_dir("odd")
     dl = downloads.downloads(spark, root)
