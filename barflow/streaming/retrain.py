@@ -7,11 +7,17 @@ record is appended, which is the commit: readers find models only through
 the history.  A retried batch whose record exists is skipped, and a retry
 after a crash between the two writes finds its saved version, evaluates it
 and records it, so no version is written twice.
+
+One fit is many short Spark jobs that leave a cluster mostly idle, so the
+stream only stores a micro-batch's rows before it takes the next one, and
+several batches are fitted at a time.  Their records are still appended in
+batch order.  A restart first trains on what was stored but not recorded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +30,15 @@ from barflow.operators.models import load_model, save_model, version_path
 from barflow.operators.messages import kept_messages
 from barflow.operators.regression import GBTParams, tree_shape
 from barflow.operators.features import READY, readiness_of
-from barflow.operators.training import evaluate_saved, fit_and_evaluate, split_counts
+from barflow.operators.training import FIT_THREADS, evaluate_saved, fit_and_evaluate, split_counts
 from barflow.schemas import HISTORY_SCHEMA
+from barflow.streaming.scoring import write_once
 
 
 def store_paths(root: str, run_id: str) -> dict:
-    """Checkpoint, model and history locations of a run under a store root."""
+    """Checkpoint, model, history and arrived rows' locations of a run under a store root."""
     return {"checkpoint": f"{root}/checkpoints/{run_id}", "history": f"{root}/history",
-            "models": root}
+            "models": root, "arrived": f"{root}/arrived/{run_id}"}
 
 
 def already_recorded(spark: SparkSession, history_path: str, run_id: str, batch: int) -> bool:
@@ -43,8 +50,11 @@ def already_recorded(spark: SparkSession, history_path: str, run_id: str, batch:
 
 def train_batch(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: str,
                 run_id: str, params: GBTParams = GBTParams(), seed: int = 42,
-                share: int = 80) -> dict | None:
-    """One micro-batch: guard, fit, evaluate, save, record.  Returns the record written."""
+                share: int = 80, before: Future | None = None) -> dict | None:
+    """One micro-batch: guard, fit, evaluate, save, record.  Returns the record written.
+
+    The record waits for ``before``, the training on the batch before this one.
+    """
     paths = store_paths(root, run_id)
     rows = batch_df.withColumn("is_train", is_train(F.col("date"), seed, share)) \
                    .persist(StorageLevel.MEMORY_AND_DISK)
@@ -69,6 +79,8 @@ def train_batch(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: s
                 return None
             path = save_model(res.model, paths["models"], run_id, batch_id)
         trees, depth = tree_shape(res.model)
+        if before is not None:
+            before.result()
         rec = (run_id, int(batch_id), res.rmse, res.mae, trees, depth,
                res.importances, dt.datetime.now(dt.timezone.utc), "GBTRegressor",
                res.n_train, res.n_test, path)
@@ -80,17 +92,96 @@ def train_batch(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: s
         rows.unpersist()
 
 
+class BatchTrainer:
+    """Trains on the stored micro-batches of a run, several at a time, and records them in order."""
+
+    def __init__(self, spark: SparkSession, root: str, run_id: str, params: GBTParams):
+        self.spark, self.root, self.run_id, self.params = spark, root, run_id, params
+        self.arrived = store_paths(root, run_id)["arrived"]
+        self.pool = ThreadPoolExecutor(FIT_THREADS)
+        self.open: list[Future] = []
+        self.taken = -1
+
+    def unrecorded(self) -> list[int]:
+        """The stored batches after the last recorded one; the others are recorded or too small."""
+        stored = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.arrived}/batch=*/_SUCCESS")
+        fs = stored.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        ids = [int(found.getPath().getParent().getName().split("=")[1]) for found in fs.globStatus(stored) or []]
+        if not ids:
+            return []
+        history = scan_history(self.spark, store_paths(self.root, self.run_id)["history"])
+        last = history.where(F.col("run_id") == self.run_id).agg(F.max("batch")).first()[0]
+        return sorted(i for i in ids if last is None or i > last)
+
+    def store(self, batch_df: DataFrame, batch_id: int) -> None:
+        write_once(self.spark, batch_df, f"{self.arrived}/batch={batch_id}")
+
+    def start(self, batch_id: int) -> None:
+        """Start training on a stored batch; waits while enough others are being trained on."""
+        if batch_id <= self.taken:
+            return
+        while len(self.open) >= FIT_THREADS:
+            self.open.pop(0).result()
+        before = self.open[-1] if self.open else None
+        self.open.append(self.pool.submit(self._train, batch_id, before))
+        self.taken = batch_id
+
+    def _train(self, batch_id: int, before: Future | None) -> None:
+        rows = self.spark.read.parquet(f"{self.arrived}/batch={batch_id}")
+        train_batch(self.spark, rows, batch_id, self.root, self.run_id, self.params, before=before)
+        if before is not None:  # a batch too small to train on did not wait
+            before.result()
+
+    def error(self) -> BaseException | None:
+        """What the first failed training raised."""
+        ended = [f for f in self.open if f.done() and not f.cancelled()]
+        return next((f.exception() for f in ended if f.exception() is not None), None)
+
+
+class RetrainQuery:
+    """A running retraining stream; it is active until all that it took in is trained on."""
+
+    def __init__(self, query: StreamingQuery, trainer: BatchTrainer):
+        self.query, self.trainer = query, trainer
+        self.id, self.name = query.id, query.name
+
+    @property
+    def isActive(self) -> bool:
+        return self.query.isActive or not all(f.done() for f in self.trainer.open)
+
+    def exception(self) -> BaseException | None:
+        return self.query.exception() or self.trainer.error()
+
+    def awaitTermination(self) -> None:
+        """Wait for the stream and its trainings; raises what ended either."""
+        try:
+            self.query.awaitTermination()
+        finally:
+            self.trainer.pool.shutdown()
+        if self.trainer.error() is not None:
+            raise self.trainer.error()
+
+    def stop(self) -> None:
+        """Stop taking in batches and finish those being trained on; a restart trains on the rest."""
+        self.query.stop()
+        self.trainer.pool.shutdown(cancel_futures=True)
+
+
 def retrain_stream(records: DataFrame, root: str, run_id: str, topic: str | None = None,
-                   params: GBTParams = GBTParams(), trigger: dict | None = None) -> StreamingQuery:
+                   params: GBTParams = GBTParams(), trigger: dict | None = None) -> RetrainQuery:
     """Start the retraining stream over broker records; resumes from the run's checkpoint."""
     if topic is not None:
         records = records.where(F.col("topic") == topic)
     kept = kept_messages(records)
-    spark = records.sparkSession
+    trainer = BatchTrainer(records.sparkSession, root, run_id, params)
+    for batch_id in trainer.unrecorded():
+        trainer.start(batch_id)
 
     def each(batch_df: DataFrame, batch_id: int) -> None:
-        train_batch(spark, batch_df, batch_id, root, run_id, params)
+        trainer.store(batch_df, batch_id)
+        trainer.start(batch_id)
 
-    return (kept.writeStream.foreachBatch(each).queryName(f"retrain-{run_id}")
-            .option("checkpointLocation", store_paths(root, run_id)["checkpoint"])
-            .trigger(**(trigger or {"availableNow": True})).start())
+    query = (kept.writeStream.foreachBatch(each).queryName(f"retrain-{run_id}")
+             .option("checkpointLocation", store_paths(root, run_id)["checkpoint"])
+             .trigger(**(trigger or {"availableNow": True})).start())
+    return RetrainQuery(query, trainer)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +13,11 @@ from pyspark.sql import functions as F
 from barflow.operators.history import append_history, scan_history
 from barflow.operators.models import load_model, save_model, version_path
 from barflow.operators.regression import GBTParams, train_gbt
-from barflow.schemas import HISTORY_SCHEMA
-from barflow.streaming.retrain import store_paths, train_batch
+from barflow.schemas import HISTORY_SCHEMA, MESSAGE_SCHEMA
+from barflow.sources.messages import read_message_stream
+from barflow.streaming import retrain
+from barflow.streaming.jobs import run_to_end
+from barflow.streaming.retrain import retrain_stream, store_paths, train_batch
 from barflow.streaming.scoring import ModelTracker, score_requests
 
 BARS = "date string, open double, high double, low double, close double, volume double"
@@ -99,3 +104,45 @@ def test_scoring_starts_with_the_newest_version_that_loads(spark, tmp_path):
     os.rename(f"{newest}/metadata", f"{newest}/lost")
     path, _ = ModelTracker(spark, store_paths(root, "run-f")["history"], None).refresh()
     assert path == version_path(root, "run-f", 0)
+
+
+def arriving_bars(spark, folder, files=3):
+    """A stream of made-up bar messages, one file of 60 per micro-batch."""
+    for i in range(files):
+        rows = [(None, bytearray(json.dumps(r.asDict()).encode()), "t", 0, 60 * i + n, dt.datetime(2025, 1, 1), 0)
+                for n, r in enumerate(bars(spark, shift=10.0 * i).collect())]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    return read_message_stream(spark, {"format": "parquet", "path": folder, "max_files": 1, "schema": MESSAGE_SCHEMA})
+
+
+def test_micro_batches_are_fitted_side_by_side_and_recorded_in_order(spark, tmp_path, monkeypatch):
+    store, fit, all_at_once = str(tmp_path / "store"), retrain.fit_and_evaluate, threading.Barrier(3)
+
+    def fit_together(*args, **kwargs):
+        all_at_once.wait(60)
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(retrain, "fit_and_evaluate", fit_together)
+    run_to_end(retrain_stream(arriving_bars(spark, str(tmp_path / "in")), store, "run-p", params=GBTParams(trees=2)))
+    history = scan_history(spark, store_paths(store, "run-p")["history"]).orderBy("timestamp").collect()
+    assert [r.batch for r in history] == [0, 1, 2]
+    assert all(r.n_train + r.n_test == 60 for r in history)
+
+
+def test_restart_trains_on_batches_that_were_taken_in_but_not_recorded(spark, tmp_path, monkeypatch):
+    store, train = str(tmp_path / "store"), retrain.train_batch
+
+    def failing(session, rows, batch_id, *args, **kwargs):
+        if batch_id == 1:
+            raise OSError("made-up failure")
+        return train(session, rows, batch_id, *args, **kwargs)
+
+    records = arriving_bars(spark, str(tmp_path / "in"))
+    monkeypatch.setattr(retrain, "train_batch", failing)
+    with pytest.raises(OSError, match="made-up"):
+        run_to_end(retrain_stream(records, store, "run-r", params=GBTParams(trees=2)))
+    history = store_paths(store, "run-r")["history"]
+    assert [r.batch for r in scan_history(spark, history).collect()] == [0]
+    monkeypatch.setattr(retrain, "train_batch", train)
+    run_to_end(retrain_stream(records, store, "run-r", params=GBTParams(trees=2)))
+    assert [r.batch for r in scan_history(spark, history).orderBy("timestamp").collect()] == [0, 1, 2]
