@@ -168,14 +168,15 @@ def prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
                 order = np.sort(level.astype(np.uint64) << np.uint64(56) | shingles >> np.uint64(8))
                 first = order[:prefix_length(len(shingles))].astype(np.int64)
                 for column, values in zip(columns, (
-                        first, np.full(len(first), node), np.full(len(first), len(shingles), dtype=np.int32),
-                        np.arange(len(first), dtype=np.int32))):
+                        first, np.arange(len(first), dtype=np.int32), np.full(len(first), node),
+                        np.full(len(first), len(shingles), dtype=np.int32))):
                     column.append(values)
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
-                                                 ["shingle", "node", "size", "place"])
+                                                 ["shingle", "place", "node", "size"])
 
-    return id_and_text(docs).mapInArrow(run, "shingle bigint, node bigint, size int, place int")
+    # A node's rows lie side by side and end alike, so they compress well when shuffled.
+    return id_and_text(docs).mapInArrow(run, "shingle bigint, place int, node bigint, size int")
 
 
 def may_link(a: str, b: str) -> Column:
@@ -310,7 +311,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     same = Window.partitionBy("shingle")
     by_size = same.orderBy("band")
     shared = staged(spark, (
-        prefixes(docs, frequency_levels(frequencies, shingles))
+        # Shuffled as plain columns: what is computed from them would take room on disk.
+        prefixes(docs, frequency_levels(frequencies, shingles)).repartition("shingle")
         # Sets that can link are in the same band of sizes or in neighbouring ones.
         .select("shingle", F.struct("place", "size", "node").alias("entry"),
                 F.floor(F.log("size") / math.log(UNION / SHARED)).cast("int").alias("band"))

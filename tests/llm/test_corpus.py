@@ -287,3 +287,17 @@ def test_profiles_never_overstate_how_far_sets_are_apart():
         profiles = [near_duplicates.set_profile(x) for x in (a, b)]
         far, same = near_duplicates.profile_distances(profiles, [profiles[1], profiles[1]])
         assert same == 0 and far <= len(np.setxor1d(a, b))
+
+
+def test_near_duplicates_shuffle_only_plain_columns_of_shingles(spark, docs, monkeypatch, capsys):
+    plans, staged = {}, near_duplicates.staged
+
+    def explained(session, df, name):
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return staged(session, df, name)
+
+    monkeypatch.setattr(near_duplicates, "staged", explained)
+    near_duplicates.near_duplicates(spark, docs)
+    _, shuffled = plans["shared_shingles"].split("Exchange hashpartitioning(shingle")
+    assert "MapInArrow" in shuffled and "struct(" not in shuffled
