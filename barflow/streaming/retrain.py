@@ -10,14 +10,16 @@ and records it, so no version is written twice.
 
 One fit is many short Spark jobs that leave a cluster mostly idle, so the
 stream only stores a micro-batch's rows before it takes the next one, and
-several batches are fitted at a time.  Their records are still appended in
-batch order.  A restart first trains on what was stored but not recorded.
+several batches are fitted at a time.  Storing never waits for a fit: stored
+batches queue up, so that there is always a next one to fit.  Their records
+are still appended in batch order.  A restart first trains on what was stored
+but not recorded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import CancelledError, Future, ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +50,21 @@ def already_recorded(spark: SparkSession, history_path: str, run_id: str, batch:
     return h.where((F.col("run_id") == run_id) & (F.col("batch") == batch)).limit(1).count() > 0
 
 
+def record_batch(spark: SparkSession, record: dict, history_path: str) -> dict:
+    """Append the record of a saved batch, as of now.  Returns the record written."""
+    record = record | {"timestamp": dt.datetime.now(dt.timezone.utc)}
+    # The batch was checked for an existing record when it started and one
+    # stream owns a run, so the record is appended without a second check.
+    append_record(spark.createDataFrame([tuple(record.values())], HISTORY_SCHEMA), history_path)
+    return record
+
+
 def train_batch(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: str,
                 run_id: str, params: GBTParams = GBTParams(), seed: int = 42,
-                share: int = 80, before: Future | None = None) -> dict | None:
+                share: int = 80, commit: bool = True) -> dict | None:
     """One micro-batch: guard, fit, evaluate, save, record.  Returns the record written.
 
-    The record waits for ``before``, the training on the batch before this one.
+    Without ``commit`` the record is returned for ``record_batch`` to write.
     """
     paths = store_paths(root, run_id)
     rows = batch_df.withColumn("is_train", is_train(F.col("date"), seed, share)) \
@@ -79,15 +90,10 @@ def train_batch(spark: SparkSession, batch_df: DataFrame, batch_id: int, root: s
                 return None
             path = save_model(res.model, paths["models"], run_id, batch_id)
         trees, depth = tree_shape(res.model)
-        if before is not None:
-            before.result()
-        rec = (run_id, int(batch_id), res.rmse, res.mae, trees, depth,
-               res.importances, dt.datetime.now(dt.timezone.utc), "GBTRegressor",
-               res.n_train, res.n_test, path)
-        # The batch was checked for an existing record when it started and one
-        # stream owns a run, so the record is appended without a second check.
-        append_record(spark.createDataFrame([rec], HISTORY_SCHEMA), paths["history"])
-        return dict(zip(HISTORY_SCHEMA.names, rec))
+        rec = dict(zip(HISTORY_SCHEMA.names, (
+            run_id, int(batch_id), res.rmse, res.mae, trees, depth, res.importances, None,
+            "GBTRegressor", res.n_train, res.n_test, path)))
+        return record_batch(spark, rec, paths["history"]) if commit else rec
     finally:
         rows.unpersist()
 
@@ -99,8 +105,12 @@ class BatchTrainer:
         self.spark, self.root, self.run_id, self.params = spark, root, run_id, params
         self.arrived = store_paths(root, run_id)["arrived"]
         self.pool = ThreadPoolExecutor(FIT_THREADS)
+        # One thread of its own appends the records, so that no fit waits for an earlier one.
+        self.recorder = ThreadPoolExecutor(1)
         self.open: list[Future] = []
         self.taken = -1
+        self.stopped = False
+        self.failed: BaseException | None = None
 
     def unrecorded(self) -> list[int]:
         """The stored batches after the last recorded one; the others are recorded or too small."""
@@ -117,25 +127,43 @@ class BatchTrainer:
         write_once(self.spark, batch_df, f"{self.arrived}/batch={batch_id}")
 
     def start(self, batch_id: int) -> None:
-        """Start training on a stored batch; waits while enough others are being trained on."""
+        """Queue a stored batch for training; raises what an earlier training failed with."""
         if batch_id <= self.taken:
             return
-        while len(self.open) >= FIT_THREADS:
-            self.open.pop(0).result()
-        before = self.open[-1] if self.open else None
-        self.open.append(self.pool.submit(self._train, batch_id, before))
+        if self.failed is not None:
+            raise self.failed
+        self.open = [f for f in self.open if not f.done()]
+        self.open.append(self.recorder.submit(self._record, self.pool.submit(self._train, batch_id)))
         self.taken = batch_id
 
-    def _train(self, batch_id: int, before: Future | None) -> None:
+    def _train(self, batch_id: int) -> dict | None:
+        if self.failed is not None:
+            return None
         rows = self.spark.read.parquet(f"{self.arrived}/batch={batch_id}")
-        train_batch(self.spark, rows, batch_id, self.root, self.run_id, self.params, before=before)
-        if before is not None:  # a batch too small to train on did not wait
-            before.result()
+        return train_batch(self.spark, rows, batch_id, self.root, self.run_id, self.params, commit=False)
+
+    def _record(self, fit: Future) -> None:
+        # A restart goes on after the last record, so none may follow a batch that failed or was given up.
+        if self.failed is not None or self.stopped:
+            return
+        try:
+            record = fit.result()
+            if record is not None:
+                record_batch(self.spark, record, store_paths(self.root, self.run_id)["history"])
+        except CancelledError:
+            self.stopped = True
+        except BaseException as error:
+            self.failed = error
+
+    def finish(self) -> None:
+        """Wait until all queued batches are trained on and recorded."""
+        self.pool.shutdown()
+        self.recorder.shutdown()
 
-    def error(self) -> BaseException | None:
-        """What the first failed training raised."""
-        ended = [f for f in self.open if f.done() and not f.cancelled()]
-        return next((f.exception() for f in ended if f.exception() is not None), None)
+    def stop(self) -> None:
+        """Finish and record the batches being trained on, and give up the queued ones."""
+        self.pool.shutdown(cancel_futures=True)
+        self.recorder.shutdown()
 
 
 class RetrainQuery:
@@ -150,21 +178,26 @@ class RetrainQuery:
         return self.query.isActive or not all(f.done() for f in self.trainer.open)
 
     def exception(self) -> BaseException | None:
-        return self.query.exception() or self.trainer.error()
+        return self.query.exception() or self.trainer.failed
 
     def awaitTermination(self) -> None:
-        """Wait for the stream and its trainings; raises what ended either."""
+        """Wait for the stream and its trainings; raises what ended either.
+
+        If the wait is broken off, nothing goes on in the background.
+        """
         try:
             self.query.awaitTermination()
-        finally:
-            self.trainer.pool.shutdown()
-        if self.trainer.error() is not None:
-            raise self.trainer.error()
+            self.trainer.finish()
+        except BaseException as ended:
+            self.stop()
+            raise self.trainer.failed or ended
+        if self.trainer.failed is not None:
+            raise self.trainer.failed
 
     def stop(self) -> None:
         """Stop taking in batches and finish those being trained on; a restart trains on the rest."""
         self.query.stop()
-        self.trainer.pool.shutdown(cancel_futures=True)
+        self.trainer.stop()
 
 
 def retrain_stream(records: DataFrame, root: str, run_id: str, topic: str | None = None,

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,42 @@ def test_micro_batches_are_fitted_side_by_side_and_recorded_in_order(spark, tmp_
     assert all(r.n_train + r.n_test == 60 for r in history)
 
 
+def test_micro_batches_are_taken_in_while_earlier_ones_are_fitted(spark, tmp_path, monkeypatch):
+    store, fit = str(tmp_path / "store"), retrain.fit_and_evaluate
+    last = tmp_path / "store/arrived/run-q/batch=2/_SUCCESS"
+
+    def fit_after_the_last_arrival(*args, **kwargs):
+        deadline = time.monotonic() + 30
+        while not last.exists():
+            assert time.monotonic() < deadline, "the stream waits for a fit"
+            time.sleep(0.1)
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(retrain, "FIT_THREADS", 1)
+    monkeypatch.setattr(retrain, "fit_and_evaluate", fit_after_the_last_arrival)
+    run_to_end(retrain_stream(arriving_bars(spark, str(tmp_path / "in")), store, "run-q", params=GBTParams(trees=2)))
+    history = scan_history(spark, store_paths(store, "run-q")["history"]).orderBy("timestamp").collect()
+    assert [r.batch for r in history] == [0, 1, 2]
+
+
+def test_nothing_goes_on_when_the_wait_is_broken_off(spark, tmp_path):
+    query = retrain_stream(arriving_bars(spark, str(tmp_path / "in")), str(tmp_path / "store"), "run-i",
+                           params=GBTParams(trees=2), trigger={"processingTime": "1 second"})
+
+    class Interrupted:
+        """The running stream, but waiting for it is interrupted."""
+        def __getattr__(self, name, _query=query.query):
+            return getattr(_query, name)
+
+        def awaitTermination(self):
+            raise KeyboardInterrupt
+
+    query.query = Interrupted()
+    with pytest.raises(KeyboardInterrupt):
+        query.awaitTermination()
+    assert not query.isActive
+
+
 def test_restart_trains_on_batches_that_were_taken_in_but_not_recorded(spark, tmp_path, monkeypatch):
     store, train = str(tmp_path / "store"), retrain.train_batch
 
