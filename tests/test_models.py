@@ -121,6 +121,12 @@ def test_bare_and_linear_models_load(spark, tmp_path):
     assert not any(r.available for r in load_report(spark, hist, str(tmp_path)).collect())
 
 
+def test_a_model_loads_from_a_path_with_a_comma(spark, tmp_path):
+    rows = spark.range(20).select(*[(F.col("id") * 1.0).alias(c) for c in [*FEATURES, "close"]])
+    train_gbt(rows, GBTParams(trees=1)).write().save(str(tmp_path / "a,b"))
+    assert load_model(spark, str(tmp_path / "a,b")).kind == "gbt"
+
+
 def test_no_history_means_unavailable(spark):
     info = describe(spark, spark.createDataFrame([], HISTORY_SCHEMA), None).first()
     assert info.available is False and info.model_path is None
