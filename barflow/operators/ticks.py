@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.bars import interval_micros, interval_start
 from barflow.operators.stats import grouped_median
+from barflow.session import job_dir
 
 INFINITY = float("inf")
 
@@ -55,12 +56,19 @@ def judge_ticks(spark: SparkSession, ticks: DataFrame, factor: float = 3.0) -> D
     Reasons are ``price`` and ``size`` for numbers no trade can have, and
     ``outlier`` for a price more than ``factor`` times off the market: the
     median price of the instrument in that month.  A missing size is fine.
+
+    The trades without copies and the medians are stored, so the ticks are
+    read and compared with each other once, however often the result is used.
     """
-    uniq = ticks.distinct().withColumn("month", F.trunc("ts", "month"))
-    medians = grouped_median(spark, uniq.where(is_positive("price")), ["symbol", "month"], "price", "market_price")
+    folder = job_dir(spark, "judge_ticks")
+    ticks.distinct().write.parquet(f"{folder}/trades")
+    uniq = spark.read.schema(ticks.schema).parquet(f"{folder}/trades").withColumn("month", F.trunc("ts", "month"))
+    grouped_median(spark, uniq.where(is_positive("price")), ["symbol", "month"], "price", "market_price") \
+        .write.parquet(f"{folder}/medians")
+    medians = spark.read.parquet(f"{folder}/medians")
     price, market = F.col("price"), F.col("market_price")
     off = is_positive("price") & ((price > factor * market) | (price < market / factor))
-    reasons = F.array_compact(F.array(
-        F.when(off, "outlier"), F.when(~is_positive("price"), "price"),
-        F.when(F.col("size").isNotNull() & ~is_positive("size"), "size")))
+    reasons = F.array_remove(F.array(
+        F.when(off, "outlier").otherwise(""), F.when(~is_positive("price"), "price").otherwise(""),
+        F.when(F.col("size").isNotNull() & ~is_positive("size"), "size").otherwise("")), "")
     return uniq.join(medians, ["symbol", "month"], "left").select(*ticks.columns, "market_price", reasons.alias("reasons"))

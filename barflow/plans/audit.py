@@ -52,8 +52,7 @@ def quarantine_bad_ticks(spark: SparkSession, root: str, factor: float = 3.0, ou
     use_utc(spark)
     ticks = read_table(spark, root, "ticks")
     out = out or job_dir(spark, "quarantine_bad_ticks")
-    judge_ticks(spark, ticks, factor).write.parquet(f"{out}/judged")
-    judged = spark.read.parquet(f"{out}/judged")
+    judged = judge_ticks(spark, ticks, factor)
     judged.where("size(reasons) = 0").select(*ticks.columns).write.parquet(f"{out}/clean")
     judged.where("size(reasons) > 0").select("tick_id", "symbol", "ts", "price", "size", "market_price", "reasons") \
         .write.parquet(f"{out}/quarantine")

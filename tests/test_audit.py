@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
 from barflow.operators.bars import resample_ticks
 from barflow.operators.stats import grouped_median
+from barflow.operators.ticks import judge_ticks
 from barflow.plans import audit
-from barflow.session import read_table
+from barflow.session import job_dir, read_table
 from barflow.sources.versioned_bars import KEY, VALUES, newest_bars
 from tests.conftest import columns_of_duck, data_dir, duck, rows_of_duck, rows_of_spark
 
@@ -47,6 +50,25 @@ def test_every_tick_is_clean_or_quarantined_once(spark, tmp_path):
     assert len(ids) == len(all_ids) and set(ids) == all_ids
 
 
+def test_judged_ticks_are_read_once_and_keep_odd_rows(spark):
+    nan, inf, day = float("nan"), float("inf"), dt.datetime(2025, 3, 4, 5)
+    # Made-up trades: whole copies, one id with two prices, and missing or impossible values.
+    rows = [(1, "A", day, 10.0, 1.0), (1, "A", day, 10.0, 1.0), (2, "A", day, 11.0, None), (2, "A", day, 12.0, 1.0),
+            (3, "A", day, 50.0, -1.0), (4, "A", day, None, inf), (5, "A", day, nan, nan), (6, "A", day, -inf, 1.0),
+            (7, None, day, 99.0, 1.0), (8, "A", None, 99.0, 0.0), (9, "B", day, 0.0, 1.0), (None, "A", day, 11.0, 1.0)]
+    path = job_dir(spark, "odd_ticks")
+    spark.createDataFrame(rows, "tick_id long, symbol string, ts timestamp, price double, size double") \
+        .write.parquet(path)
+    judged = judge_ticks(spark, spark.read.parquet(path))
+    assert not any(path in f for f in judged.inputFiles())  # else every use would compare all ticks again
+    found = sorted((r.tick_id or 0, repr(r.price), r.market_price, r.reasons) for r in judged.collect())
+    assert found == [
+        (0, "11.0", 11.0, []), (1, "10.0", 11.0, []), (2, "11.0", 11.0, []), (2, "12.0", 11.0, []),
+        (3, "50.0", 11.0, ["outlier", "size"]), (4, "None", 11.0, ["price", "size"]),
+        (5, "nan", 11.0, ["price", "size"]), (6, "-inf", 11.0, ["price"]), (7, "99.0", None, []),
+        (8, "99.0", None, ["size"]), (9, "0.0", None, ["price"])]
+
+
 def test_published_bars_are_not_published_again(spark, tmp_path):
     path = str(tmp_path / "messages")
     assert audit.publish_missing_bars(spark, data_dir("sf0.001"), path).count() > 0
