@@ -221,7 +221,10 @@ def _within_suffix(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def candidate_pairs(spark: SparkSession, pairs: DataFrame, docs: DataFrame,
                     members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``pairs``, nodes a and b, that pass the suffix filter, and their nodes' texts."""
-    known = staged(spark, members.join(_nodes_of(pairs), "node", "left_semi").groupBy("node").agg(
+    # Most documents are in no pair; their profiles are dropped where they are read, not shuffled.
+    # Spark would move a semi join ahead of that.
+    likely = rows_likely_with_ids(members, _nodes_of(pairs), "node")
+    known = staged(spark, likely.join(_nodes_of(pairs), "node").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"),
         F.max("profile").alias("profile")), "compared_nodes")
     near = staged(spark, _within_suffix(pairs, known), "compared_pairs")

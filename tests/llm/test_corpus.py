@@ -301,3 +301,25 @@ def test_near_duplicates_shuffle_only_plain_columns_of_shingles(spark, docs, mon
     near_duplicates.near_duplicates(spark, docs)
     _, shuffled = plans["shared_shingles"].split("Exchange hashpartitioning(shingle")
     assert "MapInArrow" in shuffled and "struct(" not in shuffled
+
+
+def test_documents_in_no_pair_are_not_shuffled_to_find_near_duplicates(spark, monkeypatch, capsys):
+    members = spark.createDataFrame([(1, 9, 10, b"a"), (2, 9, 10, b"a"), (None, 9, 11, b"b"), (4, 9, 12, b"c")],
+                                    "doc_id long, n_shingles long, node long, profile binary")
+    found = {}
+
+    def explained(session, df, name):
+        df.explain()
+        found[name] = capsys.readouterr().out, df.collect()
+        return df
+
+    monkeypatch.setattr(near_duplicates, "staged", explained)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the pairs were many
+    try:
+        near_duplicates.candidate_pairs(spark, spark.createDataFrame([(10, 11)], "a long, b long"),
+                                        spark.createDataFrame([], "doc_id long, text string"), members)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan, nodes = found["compared_nodes"]
+    assert "_marks" in plan.split("Exchange hashpartitioning(node")[1]
+    assert sorted(map(tuple, nodes)) == [(10, 1, 9, b"a"), (11, None, 9, b"b")]
